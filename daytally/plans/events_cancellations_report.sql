@@ -1,0 +1,22 @@
+-- Cancel events per active service and day of the month of $report_date.
+WITH events AS (
+    SELECT * EXCLUDE (arrival) FROM (
+        SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingested_at, ts, subscriber_id, service_name,
+                                                                    channel, action, amount) AS arrival
+        FROM subscription_events
+        WHERE ts IS NOT NULL AND CAST(ts AS DATE) BETWEEN DATE '$month_first' AND DATE '$month_last'
+    ) WHERE arrival = 1
+),
+services AS (
+    SELECT DISTINCT CASE WHEN service_name IN ('FISH_BUY', 'FISH_HUNTER') THEN 'FISH_BUY_HUNTER' ELSE substring(service_name, 1, 100) END AS service_name FROM vas_services WHERE status = 1
+),
+dates AS (
+    SELECT CAST(d AS DATE) AS day FROM range(DATE '$month_first', DATE '$next_month_first', INTERVAL 1 DAY) t(d)
+)
+SELECT d.day, s.service_name, count(e.event_id) AS quantity
+FROM dates d
+CROSS JOIN services s
+LEFT JOIN events e
+  ON lower(e.action) = 'cancel' AND CAST(e.ts AS DATE) = d.day
+ AND CASE WHEN e.service_name IN ('FISH_BUY', 'FISH_HUNTER') THEN 'FISH_BUY_HUNTER' ELSE substring(e.service_name, 1, 100) END = s.service_name
+GROUP BY ALL

@@ -1,0 +1,39 @@
+-- Subscribers on each active service at the end of each day of the month, summed over
+-- the raw names that map to the service.
+WITH events AS (
+    SELECT * EXCLUDE (arrival) FROM (
+        SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingested_at, ts, subscriber_id, service_name,
+                                                                    channel, action, amount) AS arrival
+        FROM subscription_events
+        WHERE ts IS NOT NULL AND CAST(ts AS DATE) <= DATE '$month_last'
+    ) WHERE arrival = 1
+),
+changes AS (
+    SELECT service_name, subscriber_id, ts, event_id, lower(action) AS act
+    FROM events WHERE lower(action) IN ('register', 'cancel')
+),
+day_states AS (
+    SELECT service_name, subscriber_id, CAST(ts AS DATE) AS day, arg_max(act, (ts, event_id)) AS act
+    FROM changes GROUP BY ALL
+),
+pairs AS (SELECT DISTINCT service_name, subscriber_id FROM changes),
+days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '$month_first', DATE '$next_month_first', INTERVAL 1 DAY) t(d)),
+grid AS (SELECT p.service_name, p.subscriber_id, d.day FROM pairs p CROSS JOIN days d),
+base AS (
+    SELECT g.service_name, g.day, CAST(count(*) FILTER (WHERE s.act = 'register') AS BIGINT) AS quantity
+    FROM grid g
+    ASOF LEFT JOIN day_states s
+      ON g.service_name = s.service_name AND g.subscriber_id = s.subscriber_id AND g.day >= s.day
+    GROUP BY ALL
+),
+services AS (
+    SELECT DISTINCT CASE WHEN service_name IN ('FISH_BUY', 'FISH_HUNTER') THEN 'FISH_BUY_HUNTER' ELSE substring(service_name, 1, 100) END AS service_name FROM vas_services WHERE status = 1
+),
+dates AS (
+    SELECT CAST(d AS DATE) AS day FROM range(DATE '$month_first', DATE '$next_month_first', INTERVAL 1 DAY) t(d)
+)
+SELECT d.day, s.service_name, CAST(coalesce(sum(b.quantity), 0) AS BIGINT) AS quantity
+FROM dates d
+CROSS JOIN services s
+LEFT JOIN base b ON b.day = d.day AND CASE WHEN b.service_name IN ('FISH_BUY', 'FISH_HUNTER') THEN 'FISH_BUY_HUNTER' ELSE substring(b.service_name, 1, 100) END = s.service_name
+GROUP BY ALL

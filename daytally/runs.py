@@ -12,7 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daytally.plans import channels, revenue, subscribers
+from daytally.plans import channels, event_reports, jobs, revenue, rollups, subscribers
+from daytally.plans.subscribers import DEFAULT_REPORT_DATE
+from daytally.session import run_folder
 from daytally.sources.tables import read_table
 
 
@@ -89,3 +91,108 @@ def channel_comparison_reference_zero(spark: SparkSession, root: str) -> DataFra
         read_table(spark, root, "vas_channels"),
         month_zero_base=0,
     )
+
+
+# Event log: cleaning, rollups and the reports computed from events.
+
+
+def _events(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "subscription_events")
+
+
+def clean_subscription_events(spark: SparkSession, root: str) -> DataFrame:
+    out = run_folder(spark, "clean_subscription_events")
+    return jobs.write_clean_events(spark, _events(spark, root), f"{out}/events", f"{out}/quarantine")
+
+
+def _stored(spark: SparkSession, job: str, df: DataFrame) -> DataFrame:
+    return jobs.store_rollup(spark, df, f"{run_folder(spark, job)}/rollup")
+
+
+def rollup_new_registrations(spark: SparkSession, root: str) -> DataFrame:
+    events = rollups.events_for(_events(spark, root))
+    return _stored(spark, "rollup_new_registrations", rollups.new_registrations(events))
+
+
+def rollup_cancellations(spark: SparkSession, root: str) -> DataFrame:
+    events = rollups.events_for(_events(spark, root))
+    return _stored(spark, "rollup_cancellations", rollups.cancellations(events))
+
+
+def rollup_channels(spark: SparkSession, root: str) -> DataFrame:
+    events = rollups.events_for(_events(spark, root))
+    return _stored(spark, "rollup_channels", rollups.channel_registrations(events))
+
+
+def rollup_revenue(spark: SparkSession, root: str) -> DataFrame:
+    events = rollups.events_for(_events(spark, root))
+    return _stored(spark, "rollup_revenue", rollups.daily_revenue(events))
+
+
+def rollup_service_revenue(spark: SparkSession, root: str) -> DataFrame:
+    events = rollups.events_for(_events(spark, root))
+    return _stored(spark, "rollup_service_revenue", rollups.service_revenue(events))
+
+
+def rollup_subscriber_base(spark: SparkSession, root: str) -> DataFrame:
+    events = rollups.events_until(_events(spark, root))
+    return _stored(spark, "rollup_subscriber_base", rollups.subscriber_base(events))
+
+
+def rollup_revenue_approx(spark: SparkSession, root: str) -> DataFrame:
+    return rollups.daily_revenue_estimate(rollups.events_for(_events(spark, root)))
+
+
+def late_event_days(spark: SparkSession, root: str) -> DataFrame:
+    return rollups.late_event_days(_events(spark, root))
+
+
+def rollup_refresh_day(spark: SparkSession, root: str) -> DataFrame:
+    store = f"{run_folder(spark, 'rollup_refresh_day')}/rollups"
+    return jobs.refresh_day(spark, _events(spark, root), store, DEFAULT_REPORT_DATE)
+
+
+def events_new_registrations_report(spark: SparkSession, root: str) -> DataFrame:
+    return event_reports.new_registrations_report(_events(spark, root), read_table(spark, root, "vas_services"))
+
+
+def events_cancellations_report(spark: SparkSession, root: str) -> DataFrame:
+    return event_reports.cancellations_report(_events(spark, root), read_table(spark, root, "vas_services"))
+
+
+def events_subscriber_base_report(spark: SparkSession, root: str) -> DataFrame:
+    return event_reports.subscriber_base_report(_events(spark, root), read_table(spark, root, "vas_services"))
+
+
+def events_channel_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return event_reports.channel_comparison(_events(spark, root), read_table(spark, root, "vas_channels"))
+
+
+def events_revenue_calendar(spark: SparkSession, root: str) -> DataFrame:
+    return event_reports.revenue_calendar(spark, _events(spark, root))
+
+
+# Report files for one date (PL01 to PL04) and the whole daily run.
+
+
+def pl01_revenue_report(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.pl01_report(spark, root, f"{run_folder(spark, 'reports')}", DEFAULT_REPORT_DATE)
+
+
+def pl02_service_revenue_report(spark: SparkSession, root: str) -> DataFrame:
+    work = run_folder(spark, "pl02_service_revenue_report")
+    return jobs.pl02_report(
+        spark, _events(spark, root), read_table(spark, root, "vas_services"), f"{work}/rollups", f"{work}/reports", DEFAULT_REPORT_DATE
+    )
+
+
+def pl03_subscriber_report(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.pl03_report(spark, root, run_folder(spark, "reports"), DEFAULT_REPORT_DATE)
+
+
+def pl04_channel_report(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.pl04_report(spark, root, run_folder(spark, "reports"), DEFAULT_REPORT_DATE)
+
+
+def daily_report_run(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.daily_report_run(spark, root, run_folder(spark, "daily_report_run"), DEFAULT_REPORT_DATE)
