@@ -10,11 +10,16 @@ write outputs put them under the session's checkpoint folder
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from daytally.plans import channels, event_reports, jobs, revenue, rollups, subscribers
+from daytally.plans import activation, channels, employees, event_reports, jobs, revenue, rollups, subscribers
 from daytally.plans.subscribers import DEFAULT_REPORT_DATE
+from daytally.schemas import CRM_CUSTOMERS
 from daytally.session import run_folder
+from daytally.sources.csv import read_csv
+from daytally.sources.sinks import export_table
 from daytally.sources.tables import read_table
 
 
@@ -196,3 +201,50 @@ def pl04_channel_report(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_report_run(spark: SparkSession, root: str) -> DataFrame:
     return jobs.daily_report_run(spark, root, run_folder(spark, "daily_report_run"), DEFAULT_REPORT_DATE)
+
+
+# Table upkeep: activation and the employee CSV load.
+
+
+def pending_customers(spark: SparkSession, root: str) -> DataFrame:
+    return activation.pending_customers(read_table(spark, root, "crm_customers"))
+
+
+def open_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return activation.open_accounts(read_table(spark, root, "crm_customers"), read_table(spark, root, "accounts"))
+
+
+def duplicate_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return activation.duplicate_accounts(read_table(spark, root, "accounts"))
+
+
+def customer_activation(spark: SparkSession, root: str) -> DataFrame:
+    return activation.run_activation(
+        spark,
+        read_table(spark, root, "crm_customers"),
+        read_table(spark, root, "accounts"),
+        run_folder(spark, "customer_activation"),
+        dt.datetime.now().replace(microsecond=0),
+    )
+
+
+def customer_export(spark: SparkSession, root: str) -> DataFrame:
+    path = export_table(read_table(spark, root, "crm_customers"), f"{run_folder(spark, 'customer_export')}/crm_customers")
+    return read_csv(spark, path, CRM_CUSTOMERS)
+
+
+def employee_batch_validation(spark: SparkSession, root: str) -> DataFrame:
+    return employees.batch_validation(read_table(spark, root, "employee_feed"))
+
+
+def employee_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    return employees.key_violations(read_table(spark, root, "employee_feed"))
+
+
+def employee_csv_load(spark: SparkSession, root: str) -> DataFrame:
+    return employees.run_load(
+        spark,
+        read_table(spark, root, "employees"),
+        read_table(spark, root, "employee_feed"),
+        run_folder(spark, "employee_csv_load"),
+    )

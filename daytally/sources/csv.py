@@ -13,17 +13,22 @@ from pyspark.sql import types as T
 
 from daytally.schemas import EMPLOYEE_CSV_TEXT
 
-# Spark reads both an unquoted empty field and "" as the empty string when
-# emptyValue is "" and nullValue is set to a string no field can hold; the
-# reader's defaults would turn both into NULL. We therefore keep quoted empty
-# strings as written and map unquoted empties to NULL with nullValue="".
+# Spark's reader maps both an unquoted empty field and a quoted "" to the same
+# value, so a quoted empty field is read as this marker and turned back into ''
+# after the read; an unquoted empty field is NULL.
+_QUOTED_EMPTY = "\u0000"
+
+# Reader options for the PostgreSQL CSV convention. Spaces around a field are
+# data, so they are never trimmed.
 _OPTIONS = {
     "header": "true",
     "sep": ",",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
+    "emptyValue": _QUOTED_EMPTY,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -43,7 +48,14 @@ def read_csv(
     multi_line: bool = True,
 ) -> DataFrame:
     """Read typed CSV; a line that does not fit the schema fails the read."""
-    return spark.read.options(**csv_options(multi_line)).schema(schema).csv(path)
+    df = spark.read.options(**csv_options(multi_line)).schema(schema).csv(path)
+    out = [
+        F.when(F.col(f.name) == F.lit(_QUOTED_EMPTY), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType)
+        else F.col(f.name)
+        for f in schema.fields
+    ]
+    return df.select(*out)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -60,6 +72,8 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("quoteAll", "false")
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
         .csv(path)
     )
