@@ -40,11 +40,12 @@ def by_day_files(df: DataFrame) -> DataFrame:
 
 
 def rollup_by_day_files(df: DataFrame) -> DataFrame:
-    """Spread an aggregated rollup over all cores, whole days per task.
+    """Spread rows over all cores, whole days per task, before a partitioned write.
 
-    A rollup holds at most one row per key and day, so a day is never large;
-    spreading days over the cluster's parallelism keeps each task's number
-    of day folders (and files) small.
+    Meant for data where one day is small: an aggregated rollup (at most one
+    row per key and day) or one micro-batch of events. Spreading days over
+    the cluster's parallelism keeps each task's number of day folders (and
+    files) small.
     """
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism, "day")
 

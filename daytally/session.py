@@ -13,9 +13,14 @@ def work_root(spark: SparkSession) -> str:
 
     Jobs that store tables, checkpoints or reports without an explicit path
     put them here, so every executor sees them and they survive the loss of
-    any one machine.
+    any one machine. Without that setting, the SQL warehouse folder (where
+    Spark keeps managed tables) is used.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir", None)
+    )
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
     return root.rstrip("/")
