@@ -57,7 +57,9 @@ def transpose(
     label list is read once from it. Columns are addressed by position, so
     labels that differ only in case stay apart.
     """
-    value_cols = [c for c in df.columns if c != index_col]
+    if df.columns[0] != index_col:
+        raise ValueError(f"transpose needs {index_col!r} as the first column")
+    value_cols = df.columns[1:]
     labels = list(column_names) if column_names is not None else value_cols
     positional = df.toDF(index_col, *[f"_c{i}" for i in range(len(value_cols))])
     stacked_args = ", ".join(

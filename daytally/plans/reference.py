@@ -46,6 +46,9 @@ def sql_params(
         "end": as_date(end).isoformat(),
         "end_next": (as_date(end) + dt.timedelta(days=1)).isoformat(),
         "since": since,
+        "cur_col": f"cur_{rd.month:02d}",
+        "last_month_col": "prev_12" if rd.month == 1 else f"cur_{rd.month - 1:02d}",
+        "last_year_col": f"prev_{rd.month:02d}",
     }
 
 

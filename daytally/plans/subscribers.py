@@ -120,3 +120,9 @@ def transpose_grid(wide: DataFrame) -> DataFrame:
     names = [c for c in wide.columns if c != "day"]
     flipped = transpose(wide.orderBy("day"), "day", "service_name", "bigint", column_names=names)
     return flipped.toDF("service_name", *[f"d{c}" for c in flipped.columns[1:]])
+
+
+def transpose_grid_back(grid: DataFrame) -> DataFrame:
+    """The legacy wide grid (``day`` '01'.. as rows) from ``service_name, dNN`` rows."""
+    flipped = transpose(grid, "service_name", "day", "bigint")
+    return flipped.withColumn("day", F.substring("day", 2, 2))
