@@ -39,11 +39,10 @@ def first_arrivals(events: DataFrame) -> DataFrame:
 
     One shuffle on ``event_id`` (near-unique, so no hot key), then a sort
     within each partition. Rows equal in ``event_id`` and ``ingested_at`` are
-    copies, so the tie-break on the remaining columns only makes the choice
-    deterministic.
+    copies of one another, so any of them may be kept; ordering by
+    ``ingested_at`` alone lets the scan read only the columns a caller uses.
     """
-    order = [F.col("ingested_at").asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in ("ts", "subscriber_id", "service_name", "channel", "action", "amount")]]
-    w = Window.partitionBy("event_id").orderBy(*order)
+    w = Window.partitionBy("event_id").orderBy(F.col("ingested_at").asc_nulls_last())
     return (
         events.withColumn("_arrival", F.row_number().over(w))
         .where(F.col("_arrival") == 1)

@@ -32,11 +32,12 @@ EVENT_ROLLUPS: dict[str, tuple[Callable, tuple[str, ...]]] = {
 def by_day_files(df: DataFrame) -> DataFrame:
     """Group rows of one day into few write tasks before a partitioned write.
 
-    For event-scale data: the rebalance hint shuffles on ``day`` and lets
-    adaptive execution split a day much larger than the others, so a busy
-    day is written by several tasks and a quiet one by a single file.
+    For event-scale data: the rebalance hint shuffles on ``day`` into at
+    least one partition per core, and adaptive execution splits any
+    partition larger than its advisory size, so a busy day is written by
+    several tasks while a quiet one stays in one file.
     """
-    return df.hint("rebalance", "day")
+    return df.hint("rebalance", df.sparkSession.sparkContext.defaultParallelism, "day")
 
 
 def rollup_by_day_files(df: DataFrame) -> DataFrame:

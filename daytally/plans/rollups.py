@@ -102,9 +102,11 @@ def service_revenue(events: DataFrame, start=SPAN_START, end=SPAN_END) -> DataFr
 def subscription_changes(events: DataFrame, end=SPAN_END) -> DataFrame:
     """``service_name, day, delta``: net subscribers gained per service and day.
 
-    A subscriber is on a service after a register and off after a cancel.
-    Only days where a pair's end-of-day state differs from its previous
-    state give a row; a repeated register or an unmatched cancel gives none.
+    A subscriber is on a service after a register and off after a cancel; a
+    repeated register or an unmatched cancel changes nothing. There is a row
+    for every service and day with a register or cancel event, with a
+    ``delta`` of 0 when no state changed, so the result also lists every
+    service that has such events.
     """
     end = as_date(end)
     rc = events.where(F.col("act").isin("register", "cancel") & (F.col("day") <= F.lit(end)))
@@ -113,7 +115,7 @@ def subscription_changes(events: DataFrame, end=SPAN_END) -> DataFrame:
     )
     w = Window.partitionBy("service_name", "subscriber_id").orderBy("day")
     states = last.select("service_name", "subscriber_id", "day", F.col("last.on").alias("on"))
-    changes = states.withColumn("delta", F.col("on") - F.lag("on", 1, 0).over(w)).where(F.col("delta") != 0)
+    changes = states.withColumn("delta", F.col("on") - F.lag("on", 1, 0).over(w))
     return changes.groupBy("service_name", "day").agg(F.sum("delta").alias("delta"))
 
 
@@ -125,7 +127,7 @@ def subscriber_base(events: DataFrame, start=SPAN_START, end=SPAN_END) -> DataFr
     """
     start, end = as_date(start), as_date(end)
     deltas = subscription_changes(events, end)
-    services = events.where(F.col("act").isin("register", "cancel")).select("service_name").distinct()
+    services = deltas.select("service_name").distinct()
     opening = (
         deltas.where(F.col("day") < F.lit(start))
         .groupBy("service_name")
