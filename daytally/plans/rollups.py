@@ -77,18 +77,39 @@ def daily_revenue(events: DataFrame, start=SPAN_START, end=SPAN_END) -> DataFram
     ).select(as_midnight("day").alias("created_at"), "revenue", "abonnement")
 
 
-def daily_revenue_estimate(events: DataFrame, start=SPAN_START, end=SPAN_END, rsd: float = 0.01) -> DataFrame:
+def daily_revenue_estimate(
+    events: DataFrame,
+    start=SPAN_START,
+    end=SPAN_END,
+    rsd: float = 0.01,
+    exact_below: int = 1000,
+) -> DataFrame:
     """``created_at, revenue, abonnement_estimate``: exact revenue, estimated subscribers.
 
     The estimate is a HyperLogLog++ sketch with relative standard deviation
-    ``rsd`` (1% by default, so a 5% error is five deviations away). It merges
-    map-side like a sum and needs no shuffle of subscriber ids.
+    ``rsd`` (1%, so a 5% error is five deviations away). It merges map-side
+    and needs no shuffle of subscriber ids. On a small day a few register
+    collisions already move the count by more than 5%, so days estimated
+    below ``exact_below`` subscribers are counted exactly instead. That list
+    of days is bounded by the calendar and broadcast; on a large log it is
+    usually empty, and adaptive execution then skips the exact branch.
     """
     paid = charges(_in_span(events, as_date(start), as_date(end)))
-    return paid.groupBy("day").agg(
+    estimated = paid.groupBy("day").agg(
         F.sum("amount").cast(REVENUE).alias("revenue"),
-        F.approx_count_distinct("subscriber_id", rsd).cast("double").alias("abonnement_estimate"),
-    ).select(as_midnight("day").alias("created_at"), "revenue", "abonnement_estimate")
+        F.approx_count_distinct("subscriber_id", rsd).alias("sketch"),
+    )
+    small_days = estimated.where(F.col("sketch") < F.lit(exact_below)).select("day")
+    exact = (
+        paid.join(F.broadcast(small_days), "day", "left_semi")
+        .groupBy("day")
+        .agg(F.count_distinct("subscriber_id").alias("exact"))
+    )
+    return estimated.join(exact, "day", "left").select(
+        as_midnight("day").alias("created_at"),
+        "revenue",
+        F.coalesce(F.col("exact"), F.col("sketch")).cast("double").alias("abonnement_estimate"),
+    )
 
 
 def service_revenue(events: DataFrame, start=SPAN_START, end=SPAN_END) -> DataFrame:
