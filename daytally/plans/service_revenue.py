@@ -15,11 +15,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytally.functions.dates import as_date, in_days
-from daytally.functions.labels import DAY_SUBTOTAL_LABELS
+from daytally.functions.labels import DAY_SUBTOTAL_LABELS, day_label_sort_key
 from daytally.functions.money import percent_change
 from daytally.functions.names import DEFAULT_ALIASES, map_service_name
 from daytally.operators.spines import with_days
@@ -95,3 +95,17 @@ def service_revenue_comparison(
         *month_columns("cur"),
         *month_columns("prev"),
     )
+
+
+def service_revenue_listing(export: DataFrame) -> DataFrame:
+    """Every row of a service revenue export in report order, with ``position``.
+
+    Rows are ordered by service, then numeric day labels, then the two
+    subtotal labels (tied at 32, broken by the label), then any other label.
+    ``position`` numbers each service's rows from 1; the window holds one
+    service's labels, so it stays small.
+    """
+    w = Window.partitionBy("service_name").orderBy(
+        day_label_sort_key("specific_day").asc_nulls_last(), F.col("specific_day").asc_nulls_last()
+    )
+    return export.select(F.row_number().over(w).alias("position"), *[c for c in export.columns if c != "position"])
