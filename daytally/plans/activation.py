@@ -25,9 +25,15 @@ def pending_customers(customers: DataFrame) -> DataFrame:
 
 
 def open_accounts(customers: DataFrame, accounts: DataFrame) -> DataFrame:
-    """``customer_id`` of pending customers that have no account yet."""
+    """``customer_id`` of pending customers that have no account yet.
+
+    Accounts are reduced to distinct customer ids before the anti join, so a
+    customer holding very many accounts collapses map-side instead of
+    landing in one task.
+    """
     pending = pending_customers(customers)
-    return pending.join(accounts, pending["id"] == accounts["customer_id"], "left_anti").select(
+    holders = accounts.select("customer_id").distinct()
+    return pending.join(holders, pending["id"] == holders["customer_id"], "left_anti").select(
         F.col("id").alias("customer_id")
     )
 

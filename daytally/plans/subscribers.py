@@ -22,6 +22,9 @@ from daytally.operators.spines import with_days
 
 DEFAULT_REPORT_DATE = dt.date(2024, 3, 1)
 
+# The legacy grid gets one column per active service; larger catalogues are refused.
+MAX_GRID_SERVICES = 1000
+
 # Sheet names of the PL03 report and the fact table each one reads.
 SHEETS = (("base", "accumulate_by_day"), ("new", "new_register_by_day"), ("cancel", "cancle_by_day"))
 
@@ -105,7 +108,10 @@ def legacy_wide_grid(daily: DataFrame, report_date: dt.date | str = DEFAULT_REPO
     Column names are the service names, read from the (bounded) list of
     active services; cells are the day's quantity.
     """
-    names = sorted(r[0] for r in daily.select("service_name").distinct().collect())
+    found = daily.select("service_name").distinct().limit(MAX_GRID_SERVICES + 1).collect()
+    if len(found) > MAX_GRID_SERVICES:
+        raise ValueError(f"the legacy grid has one column per service; more than {MAX_GRID_SERVICES} services")
+    names = sorted(r[0] for r in found)
     long = daily.select(F.date_format("day", "dd").alias("day"), "service_name", "quantity")
     cells = [
         F.sum(F.when(F.col("service_name") == F.lit(name), F.col("quantity"))).alias(f"_s{i}")
