@@ -7,7 +7,9 @@ empty field ``""`` is an empty string. Columns bind by position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,7 +81,11 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def read_feed_files(spark: SparkSession, path: str | list[str], batch_of_file=None) -> DataFrame:
+def read_feed_files(
+    spark: SparkSession,
+    path: str | list[str],
+    batch_of_file: Callable[[Column], Column] | None = None,
+) -> DataFrame:
     """Read employee CSV files as text fields, one feed row per data line.
 
     ``batch_id`` is taken from each file's name (the digits in it, unless
