@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,15 +117,36 @@ def pl01_report(spark: SparkSession, root: str, out_root: str, report_date: dt.d
     return spark.read.parquet(f"{out_root}/PL01/report_date={rd.isoformat()}")
 
 
+def pl02_span(report_date: dt.date) -> tuple[dt.date, dt.date]:
+    """The two calendar years PL02 covers: the report year and the year before."""
+    return dt.date(report_date.year - 1, 1, 1), dt.date(report_date.year, 12, 31)
+
+
+def store_service_revenue(spark: SparkSession, raw: DataFrame, store_root: str, report_date: dt.date) -> DataFrame:
+    """Store two years of service revenue from the events (the PL02 backfill)."""
+    first, last = pl02_span(report_date)
+    events = rollups.events_for(raw, first, last)
+    return store_rollup(spark, rollups.service_revenue(events, first, last), f"{store_root}/service_revenue")
+
+
+def write_pl02(spark: SparkSession, stored: DataFrame, services: DataFrame, out_root: str, report_date: dt.date) -> DataFrame:
+    df = service_revenue.service_revenue_comparison(stored, services, report_date)
+    write_report(df, out_root, "PL02", report_date)
+    return spark.read.parquet(f"{out_root}/PL02/report_date={report_date.isoformat()}")
+
+
 def pl02_report(spark: SparkSession, raw: DataFrame, services: DataFrame, store_root: str, out_root: str, report_date: dt.date | str) -> DataFrame:
     """Store two years of service revenue from the events, then write PL02."""
     rd = as_date(report_date)
-    span_first, span_last = dt.date(rd.year - 1, 1, 1), dt.date(rd.year, 12, 31)
-    events = rollups.events_for(raw, span_first, span_last)
-    stored = store_rollup(spark, rollups.service_revenue(events, span_first, span_last), f"{store_root}/service_revenue")
-    df = service_revenue.service_revenue_comparison(stored, services, rd)
-    write_report(df, out_root, "PL02", rd)
-    return spark.read.parquet(f"{out_root}/PL02/report_date={rd.isoformat()}")
+    return write_pl02(spark, store_service_revenue(spark, raw, store_root, rd), services, out_root, rd)
+
+
+def stored_rollup(spark: SparkSession, path: str, columns: tuple[str, ...]) -> DataFrame | None:
+    """The rollup stored at ``path``, or None when nothing is stored there yet."""
+    try:
+        return read_by_day(spark, path, columns)
+    except AnalysisException:
+        return None
 
 
 def pl03_sheets(spark: SparkSession, root: str, report_date: dt.date | str) -> DataFrame:
@@ -161,17 +183,28 @@ def pl04_report(spark: SparkSession, root: str, out_root: str, report_date: dt.d
 def daily_report_run(spark: SparkSession, root: str, work: str, report_date: dt.date | str) -> DataFrame:
     """The whole daily run: refresh the day's event rollups, then PL01 to PL04.
 
-    Returns one row per written output: ``report, report_date, rows, path``.
-    Rerunning a date replaces that date's outputs.
+    The rollups live in ``work/rollups`` and are kept from one run to the
+    next, so a day's run reads one day of raw events: it recomputes that
+    day's folder of each rollup, and PL02 then reads two years of the stored
+    service revenue. The first run on an empty store backfills those two
+    years once. Returns one row per written output: ``report, report_date,
+    rows, path``. Rerunning a date replaces that date's outputs.
     """
     rd = as_date(report_date)
     raw = read_table(spark, root, "subscription_events")
     services = read_table(spark, root, "vas_services")
     store_root, out_root = f"{work}/rollups", f"{work}/reports"
+    revenue_cols = EVENT_ROLLUPS["service_revenue"][1]
+    if stored_rollup(spark, f"{store_root}/service_revenue", revenue_cols) is None:
+        store_service_revenue(spark, raw, store_root, rd)
     refresh_day(spark, raw, store_root, rd)
+    first, last = pl02_span(rd)
+    stored = read_by_day(spark, f"{store_root}/service_revenue", (*revenue_cols, "day")).where(
+        (F.col("day") >= F.lit(first)) & (F.col("day") <= F.lit(last))
+    )
     outputs = {
         "PL01": pl01_report(spark, root, out_root, rd),
-        "PL02": pl02_report(spark, raw, services, store_root, out_root, rd),
+        "PL02": write_pl02(spark, stored.drop("day"), services, out_root, rd),
         "PL04": pl04_report(spark, root, out_root, rd),
     }
     pl03_report(spark, root, out_root, rd)

@@ -133,3 +133,14 @@ def test_write_csv_keeps_nulls_apart_from_empty(spark, scratch):
     df = spark.createDataFrame([(1, None), (2, "")], "id long, s string")
     write_csv(df, f"{scratch}/c")
     assert sorted(read_csv(spark, f"{scratch}/c", df.schema).collect()) == sorted(df.collect())
+
+
+def test_daily_run_reuses_the_rollup_store(spark, sf001, scratch):
+    from daytally.plans.reference import reference_sql
+    from helpers import assert_same_rows
+
+    first = {r.report: r.rows for r in jobs.daily_report_run(spark, sf001, scratch, dt.date(2024, 3, 1)).collect()}
+    second = {r.report: r.rows for r in jobs.daily_report_run(spark, sf001, scratch, dt.date(2024, 3, 1)).collect()}
+    assert first == second and set(first) == {"PL01", "PL02", "PL04", "PL03/base", "PL03/new", "PL03/cancel"}
+    pl02 = spark.read.parquet(f"{scratch}/reports/PL02/report_date=2024-03-01")
+    assert_same_rows(pl02, sf001, reference_sql("pl02_service_revenue_report"))
