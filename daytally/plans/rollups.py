@@ -146,16 +146,28 @@ def subscriber_base(events: DataFrame, start=SPAN_START, end=SPAN_END) -> DataFr
     One row per service with a register or cancel event and per day from
     ``start`` to ``end``, no gaps; events before ``start`` count.
     """
+    return base_from_changes(subscription_changes(events, end), start, end)
+
+
+def base_from_changes(deltas: DataFrame, start=SPAN_START, end=SPAN_END) -> DataFrame:
+    """The subscriber base from per (service, day) changes, summed up to each day.
+
+    ``deltas`` holds ``service_name, day, delta`` (several rows per key are
+    added); every service in it gets a row for each day from ``start`` to
+    ``end``, starting from the sum of its changes before ``start``. The input
+    is bounded by services x days, so the running sum per service is small.
+    """
     start, end = as_date(start), as_date(end)
-    deltas = subscription_changes(events, end)
+    deltas = deltas.groupBy("service_name", "day").agg(F.sum("delta").alias("delta"))
     services = deltas.select("service_name").distinct()
     opening = (
         deltas.where(F.col("day") < F.lit(start))
         .groupBy("service_name")
         .agg(F.sum("delta").alias("opening"))
     )
+    in_range = deltas.where((F.col("day") >= F.lit(start)) & (F.col("day") <= F.lit(end)))
     grid = with_days(services, start, end)
-    daily = grid.join(deltas, ["service_name", "day"], "left").join(opening, "service_name", "left")
+    daily = grid.join(in_range, ["service_name", "day"], "left").join(opening, "service_name", "left")
     w = Window.partitionBy("service_name").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     running = F.sum(F.coalesce(F.col("delta"), F.lit(0))).over(w) + F.coalesce(F.col("opening"), F.lit(0))
     return daily.select("service_name", as_midnight("day").alias("created_at"), running.cast("bigint").alias("quantity"))
