@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daytally.sources.csv import read_feed_files
+
 KEY = "serial_number"
 TEXT_FIELDS = ("company_name", "employee_markme", "description")
 UPDATED = ("employee_markme", "description", "leave")
@@ -156,3 +158,15 @@ def run_load(spark: SparkSession, employees: DataFrame, feed: DataFrame, out_roo
     rejected.write.mode("overwrite").parquet(f"{out_root}/rejected")
     table.write.mode("overwrite").parquet(f"{out_root}/employees")
     return spark.read.parquet(f"{out_root}/employees")
+
+
+def load_csv_files(
+    spark: SparkSession, employees: DataFrame, paths: str | list[str], out_root: str
+) -> DataFrame:
+    """The whole CSV load: read employee files, check each one, upsert the good ones.
+
+    Each file is one batch, numbered by the digits in its name and applied in
+    that order. Fields are read as text in the PostgreSQL CSV convention and
+    typed by the same checks as the feed table.
+    """
+    return run_load(spark, employees, read_feed_files(spark, paths), out_root)

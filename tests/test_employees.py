@@ -109,3 +109,40 @@ def test_rerun_gives_the_same_table(spark, scratch):
     first = employees.run_load(spark, table, feed, f"{scratch}/one")
     second = employees.run_load(spark, table, feed, f"{scratch}/two")
     assert sorted(first.collect()) == sorted(second.collect())
+
+
+def test_csv_files_load_end_to_end(spark, scratch):
+    import os
+
+    # Made-up employee files; the second one has a non-numeric key and is rejected whole.
+    folder = f"{scratch}/files"
+    os.makedirs(folder)
+    header = "Serial Number,Company Name,Employee Markme,Description,Leave\n"
+    with open(f"{folder}/employees_0001.csv", "w", encoding="utf-8") as f:
+        f.write(header + '1,Renamed,a2,,5\n3,"Gamma, ""G""",c,"",0\n3,"Gamma, ""G""",c,"",0\n')
+    with open(f"{folder}/employees_0002.csv", "w", encoding="utf-8") as f:
+        f.write(header + "2,Beta,b9,x,1\nSN-1,Bad,z,z,1\n")
+    table = spark.createDataFrame(TABLE, schemas.EMPLOYEES)
+    out = employees.load_csv_files(spark, table, folder, f"{scratch}/out")
+    assert sorted(tuple(r) for r in out.collect()) == [
+        (D(1), "Acme", "a2", None, 5),
+        (D(2), "Beta", "b", "keep", 2),
+        (D(3), 'Gamma, "G"', "c", "", 0),
+        (D(5), None, "e", None, None),
+    ]
+    rejected = spark.read.parquet(f"{scratch}/out/rejected").collect()
+    assert [(r.batch_id, r.reason) for r in rejected] == [(2, "bad_key")]
+
+
+def test_typed_csv_fails_on_a_bad_row(spark, scratch):
+    import pytest
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    from daytally.sources.csv import read_csv
+
+    path = f"{scratch}/bad.csv"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("Serial Number,Company Name,Employee Markme,Description,Leave\n1,A,a,d,5\n2,B,b,d,ten\n")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        read_csv(spark, path, schemas.EMPLOYEES).collect()
