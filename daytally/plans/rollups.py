@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daytally.functions.dates import as_date, as_midnight, day_of, in_days
+from daytally.functions.dates import as_date, as_midnight, day_of
 from daytally.operators.events import (
     ACTIONS,
     EVENT_COLUMNS,
@@ -240,6 +240,7 @@ def day_rollups(events: DataFrame, day: dt.date) -> DataFrame:
 
 
 __all__ = [
+    "base_from_changes",
     "cancellations",
     "channel_registrations",
     "clean_events",
