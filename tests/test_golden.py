@@ -160,3 +160,30 @@ def test_day_label_order(spark):
     df = spark.createDataFrame([(x,) for x in labels], "label string")
     ordered = df.orderBy(day_label_sort_key("label").asc_nulls_last(), F.col("label")).collect()
     assert [r.label for r in ordered] == ["01", "2", "10", "Lũy kế Tháng", "Lũy kế tới ngày", "n/a"]
+
+
+def test_service_revenue_in_january_compares_with_december(spark):
+    from daytally.plans.service_revenue import service_revenue_comparison
+
+    services = spark.createDataFrame([("GAME", 1), ("FISH_HUNTER", 1)], schemas.VAS_SERVICES)
+    daily = spark.createDataFrame(
+        [
+            ("GAME", ts("2023-12-05"), D("10.00")),
+            ("GAME", ts("2024-01-05"), D("15.00")),
+            ("GAME", ts("2023-01-06"), D("5.00")),
+            ("GAME", ts("2024-01-20"), D("1.00")),
+            ("FISH_BUY", ts("2024-02-29"), D("2.00")),
+        ],
+        "service_name string, created_at timestamp_ntz, revenue decimal(18,2)",
+    )
+    rows = {(r.service_name, r.specific_day): r for r in service_revenue_comparison(daily, services, dt.date(2024, 1, 10)).collect()}
+    assert len(rows) == 2 * 33
+    day5 = rows[("GAME", "5")]
+    assert (day5.position, day5.cur_01, day5.prev_12, day5.mom_delta, day5.mom_pct) == (5, D("15.00"), D("10.00"), D("5.00"), D("50.00"))
+    assert (day5.prev_01, day5.yoy_pct) == (D("0.00"), D("100"))
+    to_date = rows[("GAME", "Lũy kế tới ngày")]
+    assert (to_date.position, to_date.cur_01, to_date.prev_12, to_date.prev_01, to_date.yoy_pct) == (33, D("15.00"), D("10.00"), D("5.00"), D("200.00"))
+    month = rows[("GAME", "Lũy kế Tháng")]
+    assert (month.position, month.cur_01) == (32, D("16.00"))
+    merged = rows[("FISH_BUY_HUNTER", "29")]
+    assert merged.cur_02 == D("2.00") and merged.prev_02 is None
