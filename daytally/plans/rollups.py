@@ -90,16 +90,28 @@ def daily_revenue_estimate(
     ``rsd`` (1%, so a 5% error is five deviations away). It merges map-side
     and needs no shuffle of subscriber ids. On a small day a few register
     collisions already move the count by more than 5%, so days estimated
-    below ``exact_below`` subscribers are counted exactly instead. That list
-    of days is bounded by the calendar and broadcast; on a large log it is
-    usually empty, and adaptive execution then skips the exact branch.
+    below ``exact_below`` subscribers are counted exactly instead.
+
+    The per-day estimate (at most one row per day) is checkpointed to the
+    session's checkpoint folder, so the log is read once; a second pass, over
+    the small days only, runs just when such days exist. Without a
+    checkpoint folder both branches stay in one lazy plan.
     """
     paid = charges(_in_span(events, as_date(start), as_date(end)))
     estimated = paid.groupBy("day").agg(
         F.sum("amount").cast(REVENUE).alias("revenue"),
         F.approx_count_distinct("subscriber_id", rsd).alias("sketch"),
     )
-    small_days = estimated.where(F.col("sketch") < F.lit(exact_below)).select("day")
+    small = F.col("sketch") < F.lit(exact_below)
+    if estimated.sparkSession.sparkContext.getCheckpointDir():
+        estimated = estimated.checkpoint()
+        if estimated.where(small).isEmpty():
+            return estimated.select(
+                as_midnight("day").alias("created_at"),
+                "revenue",
+                F.col("sketch").cast("double").alias("abonnement_estimate"),
+            )
+    small_days = estimated.where(small).select("day")
     exact = (
         paid.join(F.broadcast(small_days), "day", "left_semi")
         .groupBy("day")
