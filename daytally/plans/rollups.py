@@ -166,23 +166,34 @@ def base_from_changes(deltas: DataFrame, start=SPAN_START, end=SPAN_END) -> Data
 
     ``deltas`` holds ``service_name, day, delta`` (several rows per key are
     added); every service in it gets a row for each day from ``start`` to
-    ``end``, starting from the sum of its changes before ``start``. The input
-    is bounded by services x days, so the running sum per service is small.
+    ``end``. Changes before ``start`` are folded onto one opening day, then
+    each change row carries its running total forward until the service's
+    next change, so the changes are read once: no join with a service list
+    and no second pass over the log. A service's first row also fills the
+    days before its first change with 0. Rows per service are bounded by the
+    calendar.
     """
     start, end = as_date(start), as_date(end)
-    deltas = deltas.groupBy("service_name", "day").agg(F.sum("delta").alias("delta"))
-    services = deltas.select("service_name").distinct()
-    opening = (
-        deltas.where(F.col("day") < F.lit(start))
-        .groupBy("service_name")
-        .agg(F.sum("delta").alias("opening"))
+    opening_day = start - dt.timedelta(days=1)
+    folded = deltas.groupBy(
+        "service_name", F.greatest(F.col("day"), F.lit(opening_day)).alias("day")
+    ).agg(F.sum("delta").alias("delta"))
+    w = Window.partitionBy("service_name").orderBy("day")
+    running = folded.select(
+        "service_name",
+        "day",
+        F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("total"),
+        F.lead("day").over(w).alias("next_day"),
+        F.lag("day").over(w).isNull().alias("first"),
+    )
+    low = F.when(F.col("first"), F.lit(start)).otherwise(F.greatest(F.col("day"), F.lit(start)))
+    high = F.least(F.coalesce(F.date_sub(F.col("next_day"), 1), F.lit(end)), F.lit(end))
+    days = F.when(low <= high, F.sequence(low, high)).otherwise(F.array().cast("array<date>"))
+    spread = running.select("service_name", "day", "total", F.explode(days).alias("on_day"))
+    quantity = F.when(F.col("on_day") < F.col("day"), F.lit(0)).otherwise(F.col("total"))
+    return spread.select(
+        "service_name", as_midnight("on_day").alias("created_at"), quantity.cast("bigint").alias("quantity")
     )
-    in_range = deltas.where((F.col("day") >= F.lit(start)) & (F.col("day") <= F.lit(end)))
-    grid = with_days(services, start, end)
-    daily = grid.join(in_range, ["service_name", "day"], "left").join(opening, "service_name", "left")
-    w = Window.partitionBy("service_name").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    running = F.sum(F.coalesce(F.col("delta"), F.lit(0))).over(w) + F.coalesce(F.col("opening"), F.lit(0))
-    return daily.select("service_name", as_midnight("day").alias("created_at"), running.cast("bigint").alias("quantity"))
 
 
 def clean_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
