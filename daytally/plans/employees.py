@@ -53,35 +53,46 @@ def typed_lines(feed: DataFrame) -> DataFrame:
     )
 
 
-def _conflicts(lines: DataFrame) -> DataFrame:
-    """``batch_id, key, n`` for digit keys held by lines that differ after typing."""
-    keyed = lines.where(F.col("key").isNotNull())
-    versions = keyed.groupBy("batch_id", "key", *TEXT_FIELDS, "leave_cmp").agg(F.count(F.lit(1)).alias("n"))
-    return (
-        versions.groupBy("batch_id", "key")
-        .agg(F.count(F.lit(1)).alias("versions"), F.sum("n").alias("n"))
-        .where(F.col("versions") > 1)
-        .select("batch_id", "key", "n")
+def key_groups(feed: DataFrame) -> DataFrame:
+    """One row per file and key, from one pass over the feed.
+
+    ``serial_number`` is the key as written for missing or malformed keys
+    (``kind`` 'missing_key' or 'bad_key'), else the number without leading
+    zeros (``kind`` NULL). ``n`` counts the lines, ``versions`` the distinct
+    typed lines (more than one is a conflict), and ``bad_leave`` flags a
+    line with a malformed leave. Both checks below read only this aggregate.
+    """
+    lines = typed_lines(feed)
+    kind = (
+        F.when(F.col("missing_key"), F.lit("missing_key"))
+        .when(F.col("bad_key"), F.lit("bad_key"))
+        .otherwise(F.lit(None).cast("string"))
+    )
+    serial = F.when(F.col("missing_key") | F.col("bad_key"), F.col(KEY)).otherwise(F.col("key").cast("string"))
+    return lines.groupBy("batch_id", serial.alias("serial_number"), kind.alias("kind")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_distinct(F.struct(*TEXT_FIELDS, "leave_cmp")).alias("versions"),
+        F.max(F.col("bad_leave").cast("int")).alias("bad_leave"),
     )
 
 
 def batch_validation(feed: DataFrame) -> DataFrame:
     """``batch_id, n_lines, accepted, reason``: one row per file of the feed."""
-    lines = typed_lines(feed)
-    checks = lines.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.max(F.col("missing_key").cast("int")).alias("missing_key"),
-        F.max(F.col("bad_key").cast("int")).alias("bad_key"),
-        F.max(F.col("bad_leave").cast("int")).alias("bad_leave"),
+    groups = key_groups(feed)
+    conflict = F.col("kind").isNull() & (F.col("versions") > 1)
+    checks = groups.groupBy("batch_id").agg(
+        F.sum("n").alias("n_lines"),
+        F.max((F.col("kind") == F.lit("missing_key")).cast("int")).alias("missing_key"),
+        F.max((F.col("kind") == F.lit("bad_key")).cast("int")).alias("bad_key"),
+        F.max("bad_leave").alias("bad_leave"),
+        F.max(conflict.cast("int")).alias("conflicting_key"),
     )
-    conflicted = _conflicts(lines).select("batch_id").distinct().withColumn("conflicting_key", F.lit(1))
-    joined = checks.join(conflicted, "batch_id", "left")
     reason: Column | None = None
     for name in REASONS:
         hit = F.coalesce(F.col(name), F.lit(0)) == 1
         reason = F.when(hit, F.lit(name)) if reason is None else reason.when(hit, F.lit(name))
     reason = reason.otherwise(F.lit(None).cast("string"))
-    return joined.select("batch_id", "n_lines", reason.isNull().alias("accepted"), reason.alias("reason"))
+    return checks.select("batch_id", F.col("n_lines").cast("bigint"), reason.isNull().alias("accepted"), reason.alias("reason"))
 
 
 def key_violations(feed: DataFrame) -> DataFrame:
@@ -92,20 +103,11 @@ def key_violations(feed: DataFrame) -> DataFrame:
     key, identical repeats included. Lines failing only on ``leave`` are not
     listed.
     """
-    lines = typed_lines(feed)
-
-    def as_written(flag: str) -> DataFrame:
-        return (
-            lines.where(F.col(flag))
-            .groupBy("batch_id", F.col(KEY).alias("serial_number"))
-            .agg(F.count(F.lit(1)).alias("n"))
-            .select("batch_id", "serial_number", F.lit(flag).alias("reason"), "n")
-        )
-
-    conflicts = _conflicts(lines).select(
-        "batch_id", F.col("key").cast("string").alias("serial_number"), F.lit("conflicting_key").alias("reason"), "n"
+    groups = key_groups(feed)
+    offending = groups.where(F.col("kind").isNotNull() | (F.col("versions") > 1))
+    return offending.select(
+        "batch_id", "serial_number", F.coalesce(F.col("kind"), F.lit("conflicting_key")).alias("reason"), "n"
     )
-    return as_written("missing_key").unionByName(as_written("bad_key")).unionByName(conflicts)
 
 
 def accepted_lines(feed: DataFrame, validation: DataFrame | None = None) -> DataFrame:
