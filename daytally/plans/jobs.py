@@ -163,9 +163,15 @@ def pl03_sheets(spark: SparkSession, root: str, report_date: dt.date | str) -> D
 
 
 def pl03_report(spark: SparkSession, root: str, out_root: str, report_date: dt.date | str) -> DataFrame:
-    """Write each PL03 sheet as a grid (PL03/<sheet>) and return the long rows."""
+    """Write the PL03 sheets (PL03/sheets) and each sheet as a grid (PL03/<sheet>).
+
+    The long sheets are written first and the grids are built from that
+    small written table, so each fact table is scanned once. Returns the
+    long sheets as written.
+    """
     rd = as_date(report_date)
-    sheets = pl03_sheets(spark, root, rd)
+    path = write_report(pl03_sheets(spark, root, rd), out_root, "PL03/sheets", rd)
+    sheets = spark.read.parquet(path)
     for sheet, _ in subscribers.SHEETS:
         grid = subscribers.service_day_matrix(sheets.where(F.col("sheet") == sheet).drop("sheet"), rd)
         write_report(grid, out_root, f"PL03/{sheet}", rd)
