@@ -48,6 +48,7 @@ def transpose(
     new_index: str,
     value_type: str = "bigint",
     column_names: Sequence[str] | None = None,
+    row_labels: Sequence[str] | None = None,
 ) -> DataFrame:
     """Turn each row into a column and each column into a row.
 
@@ -69,9 +70,11 @@ def transpose(
         F.col(index_col).cast("string").alias("_row"),
         F.expr(f"stack({len(labels)}, {stacked_args}) AS (`_label`, `_value`)"),
     )
-    row_labels = [
-        r[0] for r in df.select(F.col(index_col).cast("string")).limit(MAX_TRANSPOSE_ROWS + 1).collect()
-    ]
+    if row_labels is None:
+        row_labels = [
+            r[0] for r in df.select(F.col(index_col).cast("string")).limit(MAX_TRANSPOSE_ROWS + 1).collect()
+        ]
+    row_labels = list(row_labels)
     if len(row_labels) > MAX_TRANSPOSE_ROWS:
         raise ValueError(f"transpose makes one column per row; more than {MAX_TRANSPOSE_ROWS} rows")
     if len(set(row_labels)) != len(row_labels):

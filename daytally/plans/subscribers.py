@@ -102,13 +102,20 @@ def service_day_matrix(daily: DataFrame, report_date: dt.date | str = DEFAULT_RE
     return grid.select("service_name", *[F.col(f"d{d:02d}").cast("bigint") for d in range(1, n + 1)])
 
 
-def legacy_wide_grid(daily: DataFrame, report_date: dt.date | str = DEFAULT_REPORT_DATE) -> DataFrame:
+def legacy_wide_grid(
+    daily: DataFrame,
+    report_date: dt.date | str = DEFAULT_REPORT_DATE,
+    services: DataFrame | None = None,
+) -> DataFrame:
     """The legacy sheet layout: one row per day, one column per active service.
 
     Column names are the service names, read from the (bounded) list of
-    active services; cells are the day's quantity.
+    active services: from the catalogue ``services`` when given, which
+    avoids evaluating ``daily`` twice, else from ``daily``. Cells are the
+    day's quantity.
     """
-    found = daily.select("service_name").distinct().limit(MAX_GRID_SERVICES + 1).collect()
+    names_from = active_services(services) if services is not None else daily.select("service_name")
+    found = names_from.distinct().limit(MAX_GRID_SERVICES + 1).collect()
     if len(found) > MAX_GRID_SERVICES:
         raise ValueError(f"the legacy grid has one column per service; more than {MAX_GRID_SERVICES} services")
     names = sorted(r[0] for r in found)
@@ -121,10 +128,17 @@ def legacy_wide_grid(daily: DataFrame, report_date: dt.date | str = DEFAULT_REPO
     return wide.toDF("day", *names)
 
 
-def transpose_grid(wide: DataFrame) -> DataFrame:
-    """``service_name, d01..dNN`` from the legacy wide grid (days as rows)."""
+def transpose_grid(wide: DataFrame, report_date: dt.date | str | None = None) -> DataFrame:
+    """``service_name, d01..dNN`` from the legacy wide grid (days as rows).
+
+    With ``report_date`` the day labels are the days of its month, known
+    without reading the grid; otherwise they are read from it.
+    """
     names = [c for c in wide.columns if c != "day"]
-    flipped = transpose(wide.orderBy("day"), "day", "service_name", "bigint", column_names=names)
+    labels = None
+    if report_date is not None:
+        labels = [f"{d:02d}" for d in range(1, days_in_month(as_date(report_date)) + 1)]
+    flipped = transpose(wide.orderBy("day"), "day", "service_name", "bigint", column_names=names, row_labels=labels)
     return flipped.toDF("service_name", *[f"d{c}" for c in flipped.columns[1:]])
 
 

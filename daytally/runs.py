@@ -80,8 +80,9 @@ def cancellations_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def subscriber_grid_transpose(spark: SparkSession, root: str) -> DataFrame:
-    wide = subscribers.legacy_wide_grid(subscriber_base_by_day(spark, root))
-    return subscribers.transpose_grid(wide)
+    services = read_table(spark, root, "vas_services")
+    wide = subscribers.legacy_wide_grid(subscriber_base_by_day(spark, root), DEFAULT_REPORT_DATE, services)
+    return subscribers.transpose_grid(wide, DEFAULT_REPORT_DATE)
 
 
 def channel_comparison(spark: SparkSession, root: str) -> DataFrame:
