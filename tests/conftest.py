@@ -32,6 +32,7 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
         .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
+        .config("spark.driver.extraJavaOptions", f"-Dderby.stream.error.file={scratch}/derby.log")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
