@@ -43,14 +43,18 @@ class FeedSink:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        previous = spark.read.schema(EMPLOYEES).parquet(self.latest_before(spark, epoch_id))
-        table, rejected = load_feed(previous, batch)
-        path = f"{self.root}/snapshots/epoch={epoch_id}"
-        rejected.write.mode("overwrite").parquet(f"{self.root}/rejected/epoch={epoch_id}")
-        table.write.mode("overwrite").parquet(path)
-        spark.createDataFrame([(epoch_id, path)], LOG_SCHEMA).write.mode("overwrite").parquet(
-            f"{self.log_path}/epoch={epoch_id}"
-        )
+        files = batch.persist()
+        try:
+            previous = spark.read.schema(EMPLOYEES).parquet(self.latest_before(spark, epoch_id))
+            table, rejected = load_feed(previous, files)
+            path = f"{self.root}/snapshots/epoch={epoch_id}"
+            rejected.write.mode("overwrite").parquet(f"{self.root}/rejected/epoch={epoch_id}")
+            table.write.mode("overwrite").parquet(path)
+            spark.createDataFrame([(epoch_id, path)], LOG_SCHEMA).write.mode("overwrite").parquet(
+                f"{self.log_path}/epoch={epoch_id}"
+            )
+        finally:
+            files.unpersist()
 
 
 def start_feed(
