@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from daytally.llm import classifier, decontamination, mixing, sharding, simhash
 from daytally.llm.queries import training_labels
-from daytally.llm.text import WORD, stored, whole
+from daytally.llm.text import stored, word_count
 from daytally.sources.tables import table_path
 
 
@@ -36,7 +36,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The sources in their target proportions; a document may be taken up to three times."""
-    sized = docs.withColumn("size", F.regexp_count(whole(F.col("text")), F.lit(WORD)))
+    sized = docs.withColumn("size", word_count(F.col("text")))
     return mixing.taken(mixing.mix(spark, sized)).select(docs.columns)
 
 

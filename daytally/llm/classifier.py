@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from operator import eq
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -191,9 +190,9 @@ def with_scores(docs: DataFrame, model: Classifier) -> DataFrame:
     ones, and equal texts get equal scores.
     """
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        stats = np.array([statistics(t) for t in texts]).reshape(-1, N_STATISTICS)
-        return pd.Series(model.score(stats), dtype="float64")
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        stats = np.array([statistics(t.as_py()) for t in texts]).reshape(-1, N_STATISTICS)
+        return pa.array(model.score(stats), pa.float64())
 
     return docs.withColumn("score", score(F.col("text").cast("string")))

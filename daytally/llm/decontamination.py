@@ -9,28 +9,21 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daytally.llm.text import lower_ascii, window_hashes, words
+from daytally.llm.text import lower_ascii, window_hashes, word_count, words
 
 # Digits, ASCII letters and everything beyond ASCII make words; text is lower-cased first.
-TEST_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW = 10
 # An executor holds at most so many n-grams at once (about 150 bytes each). Larger sets
 # are looked up in several blocks of this size, with a scan of the documents for each.
 GRAMS_PER_BLOCK = 1_000_000
 
-ITEM_GRAMS = "item_id bigint, length int, gram string, hash bigint"
-
-
-def _hashed_words(text: Column) -> Column:
-    return F.transform(words(lower_ascii(text), TEST_WORD), lambda w: F.xxhash64(w))
-
-
 def item_grams(items: DataFrame, size: int = WINDOW) -> DataFrame:
     """The windows of every test item; an item shorter than a window is one gram of its own length."""
-    taken = items.select("item_id", words(lower_ascii(F.col("text")), TEST_WORD).alias("w")).where(F.size("w") > 0)
+    taken = items.select("item_id", words(lower_ascii(F.col("text")), GAP).alias("w")).where(F.size("w") > 0)
     length = F.least(F.size("w"), F.lit(size))
     starts = F.explode(F.sequence(F.lit(1), F.size("w") - length + 1))
     grams = taken.select("item_id", length.alias("length"), "w", starts.alias("at")).select(
@@ -54,7 +47,7 @@ def find_passages(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> Data
     counted = {row["length"]: row["n"] for row in grams.groupBy("length").agg(F.count("*").alias("n")).collect()}
     blocks = -(-sum(counted.values()) // GRAMS_PER_BLOCK)
     scanned = docs.select(
-        F.col("doc_id"), F.xxhash64("text").alias("text_hash"), words(lower_ascii(F.col("text")), TEST_WORD).alias("w")
+        F.col("doc_id"), F.xxhash64("text").alias("text_hash"), words(lower_ascii(F.col("text")), GAP).alias("w")
     ).withColumn("h", F.transform("w", lambda w: F.xxhash64(w)))
     found = []
     for length in sorted(counted):
@@ -91,7 +84,7 @@ def passage_report(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> Dat
     counted = docs.select(
         "doc_id",
         F.xxhash64("text").alias("text_hash"),
-        F.regexp_count(lower_ascii(F.col("text")), F.lit(TEST_WORD)).cast("long").alias("n_words"),
+        word_count(lower_ascii(F.col("text")), GAP).alias("n_words"),
     )
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (counted["text_hash"] == hits["text_hash"])
     none = F.array().cast("array<string>")

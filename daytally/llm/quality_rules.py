@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daytally.llm.text import WORD, whole, window_hashes, words
+from daytally.llm.text import SPACE, bound, whole, window_hashes, word_count, words
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -25,7 +25,8 @@ WORDS_PER_SEPARATOR = 4
 # A document is rejected if its good lines hold less than this share of its characters.
 MIN_KEPT_TEXT = 0.5
 
-MARKED_WORD = r"[^\x20\x09-\x0D]*(?:[#*$%&<>]{2}|[!?]{2})[^\x20\x09-\x0D]*"
+# From the first mark of a word to its end, so each marked word counts once.
+MARKED_WORD = r"(?:[#*$%&<>]{2}|[!?]{2})[^\x20\x09-\x0D]*"
 SEPARATOR = r"(?:^|[\x20\x09])(?:\||»|›|>|•|·|::)(?=[\x20\x09]|$)"
 # Phrases of site furniture: notices about cookies and scripts, page footers, filler text.
 BOILERPLATE = (
@@ -41,7 +42,7 @@ MAX_BOILERPLATE_WORDS = 25
 
 def line_passes(line: Column) -> Column:
     """True if a line reads as prose by all three kinds of rule."""
-    n_words = F.regexp_count(line, F.lit(WORD))
+    n_words = word_count(line)
     punctuation = F.regexp_count(line, F.lit(MARKED_WORD)) <= n_words * MAX_MARKED_WORDS
     separators = F.regexp_count(line, F.lit(SEPARATOR))
     navigation = (separators < 2) | (separators * WORDS_PER_SEPARATOR < n_words)
@@ -62,8 +63,7 @@ def repeated_words(hashes: Column, size: int = REPEAT_WINDOW) -> Column:
         same = lambda x, j: F.coalesce(F.get(pairs, j)["h"] == x["h"], F.lit(False))
         return F.filter(pairs, lambda x, i: same(x, i - 1) | same(x, i + 1))
 
-    # A one-element array binds the sorted pairs to a name, so that they are sorted once.
-    positions = F.array_sort(F.transform(F.flatten(F.transform(F.array(ordered), found)), lambda x: x["i"]))
+    positions = F.array_sort(F.transform(bound(ordered, found), lambda x: x["i"]))
     start = F.struct(F.lit(-size).alias("last"), F.lit(0).cast("long").alias("n"))
     return F.aggregate(
         positions,
@@ -84,13 +84,13 @@ def judge(docs: DataFrame, text: str = "text") -> DataFrame:
     equal results and an empty table gives an empty result.
     """
     body = whole(F.col(text))
-    lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(WORD))
+    lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     measured = (
         docs.withColumn("__words", F.transform(words(body), lambda w: F.xxhash64(w)))
         .withColumn("__lines", lines)
         .withColumn("n_words", F.size("__words").cast("long"))
         .withColumn("__windows", window_hashes(F.col("__words"), REPEAT_WINDOW))
-        .withColumn("word_chars", F.length(F.regexp_replace(body, r"[\x20\x09-\x0D]+", "")).cast("long"))
+        .withColumn("word_chars", F.length(F.regexp_replace(body, SPACE, "")).cast("long"))
         .withColumn("n_symbols", (F.length(body) - F.length(F.translate(body, SYMBOLS, ""))).cast("long"))
         .withColumn("n_dup_lines", (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long"))
         .withColumn(
@@ -105,5 +105,5 @@ def judge(docs: DataFrame, text: str = "text") -> DataFrame:
         .withColumn("__good", F.filter("__lines", line_passes))
         .withColumn("clean_text", F.array_join("__good", "\n"))
     )
-    enough = F.length(F.regexp_replace("clean_text", r"[\x20\x09-\x0D]+", "")) >= F.col("word_chars") * MIN_KEPT_TEXT
+    enough = F.length(F.regexp_replace("clean_text", SPACE, "")) >= F.col("word_chars") * MIN_KEPT_TEXT
     return measured.withColumn("kept", ~F.col("base_failed") & enough).drop("__words", "__lines", "__windows", "__good")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.llm import classifier, decontamination, licences, mixing, quality_rules, repeats, secrets, sharding, simhash, token_files
-from daytally.llm.text import WORD, stored, whole
+from daytally.llm.text import stored, word_count
 from daytally.sources.tables import table_path
 
 # One labelled row in this many is held out, to measure the classifier on.
@@ -66,7 +66,7 @@ def licence_report(spark: SparkSession, root: str) -> DataFrame:
 
 def mix_report(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a mix of the sources by weight takes."""
-    size = F.regexp_count(whole(F.col("text")), F.lit(WORD)).cast("long")
+    size = word_count(F.col("text"))
     sizes = stored(spark, _table(spark, root, "documents").select("doc_id", "source", size.alias("size")), "document_sizes")
     mixed = mixing.mix(spark, sizes)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))

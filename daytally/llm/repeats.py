@@ -19,8 +19,9 @@ Only equality matters here, so both orders sort 64-bit hashes of the strings and
 not the strings. The combined order says for each string whether it is the first.
 
 The corpus is held in compressed blocks of many documents. A block sends each
-value at most once, so a value that fills a third of the corpus costs one entry
-per block, and it gets back one or two bits per entry.
+value at most once and few values per trigger, so a passage that fills a third
+of the corpus costs a few entries per block. It gets back one or two bits per
+entry.
 """
 
 from __future__ import annotations
@@ -42,6 +43,8 @@ MATCH = 100
 SEED_BYTES = 50
 # Text in one block. Blocks should grow with the corpus, up to what a task can hold several times.
 BLOCK_BYTES = 4 << 20
+# Different phrases of one trigger that a block sends. Strings of any further ones are looked at singly.
+VARIANTS = 8
 # Long texts are parsed in pieces of this many places.
 PIECE = 1 << 18
 
@@ -130,17 +133,23 @@ class Block:
         self.value = np.array(values, np.uint64)
 
     def phrase_entries(self) -> tuple[np.ndarray, ...]:
-        """One entry per trigger: trigger, value of its phrase (0 if several differ here), rank of the first document.
+        """The different phrases: trigger, value and rank of the first document that has each.
 
-        Also returns, for each phrase, whether it is the block's first of its
-        value, and the entry that it belongs to.
+        Of one trigger only those of the VARIANTS least values are there. Also
+        returns the entry of each phrase of the block (-1 if it has none), and
+        whether the phrase is the block's first of its value.
         """
+        _, at, same = np.unique(self.value, return_index=True, return_inverse=True)
         first = np.zeros(len(self.value), bool)
-        first[np.unique(self.value, return_index=True)[1]] = True
-        triggers, at, entry = np.unique(self.trigger, return_index=True, return_inverse=True)
-        several = np.bincount(entry[first], minlength=len(triggers)) > 1
-        value = np.where(several, np.uint64(0), self.value[at])
-        return triggers, value, self.rank[self.doc[at]], first, entry
+        first[at] = True
+        trigger = self.trigger[at]
+        order = np.argsort(trigger, kind="stable")
+        begins = np.concatenate(([True], trigger[order[1:]] != trigger[order[:-1]])) if len(order) else np.zeros(0, bool)
+        place = np.arange(len(order)) - np.maximum.accumulate(np.where(begins, np.arange(len(order)), 0)) if len(order) else order
+        sent = order[place < VARIANTS]
+        entry = np.full(len(at), -1)
+        entry[sent] = np.arange(len(sent))
+        return trigger[sent], self.value[at[sent]], self.rank[self.doc[at[sent]]], entry[same], first
 
     def strings(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Document, start and hash of every string of the chosen phrases."""
@@ -221,10 +230,9 @@ def judge_phrases(triggers: np.ndarray, rank: np.ndarray, values: np.ndarray) ->
     t, v = triggers[order], values[order]
     group = np.cumsum(np.concatenate(([0], t[1:] != t[:-1])))
     differs = np.bincount(group[1:][(t[1:] == t[:-1]) & (v[1:] != v[:-1])], minlength=group[-1] + 1) > 0
-    mixed = np.bincount(group[v == 0], minlength=group[-1] + 1) > 0
     shared = np.zeros(len(triggers), bool)
-    shared[order] = (differs | mixed)[group]
-    return np.stack([_not_first(values, rank) & (values != 0), shared], axis=1)
+    shared[order] = differs[group]
+    return np.stack([_not_first(values, rank), shared], axis=1)
 
 
 def judge_strings(keys: np.ndarray, rank: np.ndarray, _: np.ndarray) -> np.ndarray:
@@ -246,11 +254,11 @@ def _answers(row: dict, name: str, keys: np.ndarray, buckets: int, bits: int) ->
 def _settled(row: dict, buckets: int) -> tuple[Block, np.ndarray, np.ndarray]:
     """A block with its repeated phrases, and the phrases whose strings must be looked at singly."""
     block = Block(row["doc_ids"], row["sizes"], row["data"])
-    triggers, value, _, first, entry = block.phrase_entries()
-    seen, shared = _answers(row, "phrases", triggers, buckets, 2).T
-    several = value == 0
-    repeated = ~first | (seen & ~several)[entry]
-    return block, repeated, ~repeated & (several | shared)[entry]
+    triggers, _, _, entry, first = block.phrase_entries()
+    # The last row stands for phrases without an entry: not known to repeat, and of a shared trigger.
+    seen, shared = np.concatenate((_answers(row, "phrases", triggers, buckets, 2), [[False, True]])).T
+    repeated = ~first | seen[entry]
+    return block, repeated, ~repeated & shared[entry]
 
 
 def _string_entries(block: Block, single: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -321,7 +329,8 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, with_text: bool = Fa
         return _dealt(row["block"], buckets, triggers, rank, value)
 
     phrase_rows = blocks.mapInArrow(_each(phrases, _ENTRY_SCHEMA), ENTRIES)
-    known = blocks.join(_exchanged(spark, phrase_rows, np.uint32, judge_phrases, "phrases"), "block", "left")
+    # Merge joins at every size: the answers grow with the corpus, so broadcasting them would only do for a small one.
+    known = blocks.join(_exchanged(spark, phrase_rows, np.uint32, judge_phrases, "phrases").hint("merge"), "block", "left")
 
     def strings(row: dict) -> Iterator[dict]:
         block, _, single = _settled(row, buckets)
@@ -329,7 +338,7 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, with_text: bool = Fa
         return _dealt(row["block"], buckets, keys, block.rank[doc[at]], np.zeros(len(keys), "V0"))
 
     string_rows = known.mapInArrow(_each(strings, _ENTRY_SCHEMA), ENTRIES)
-    known = known.join(_exchanged(spark, string_rows, np.uint64, judge_strings, "strings"), "block", "left")
+    known = known.join(_exchanged(spark, string_rows, np.uint64, judge_strings, "strings").hint("merge"), "block", "left")
 
     def results(row: dict) -> Iterator[dict]:
         block, repeated, single = _settled(row, buckets)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daytally.llm.text import whole
+from daytally.llm.text import bound, whole
 
 # Kinds of known shapes, in the order in which spans of one start are listed.
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -101,8 +101,7 @@ def ordinary_probability(token: Column, alphabet: str, excess: float) -> Column:
         serial_p = _upper_tail(F.abs(along / around * F.sqrt(n))) * 2
         return F.when((runs_p < ORDER_TEST_LEVEL) | (serial_p < ORDER_TEST_LEVEL), 1.0).otherwise(low)
 
-    # A one-element array binds the values to a name, so that they are computed once.
-    return F.element_at(F.transform(F.array(values), tests), 1)
+    return bound(values, tests)
 
 
 def random_spans(text: Column) -> Column:
@@ -123,7 +122,7 @@ def random_spans(text: Column) -> Column:
         limit = F.coalesce(F.array_max(ranked), F.lit(-1.0))
         return F.transform(F.filter(F.transform(all_, lambda s: F.struct((s["p"] <= limit).alias("ok"), s.alias("s"))), lambda x: x["ok"]), lambda x: x["s"])
 
-    found = F.flatten(F.transform(F.array(F.transform(mixed, scored)), discovered))
+    found = bound(F.transform(mixed, scored), discovered)
     plain = F.transform(found, lambda s: F.struct(s["start"], s["end"], s["kind"], s["match"]))
     return F.when(text.rlike(TOKEN), plain).otherwise(F.array().cast("array<struct<start:int,end:int,kind:string,match:string>>"))
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from itertools import accumulate
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -59,9 +59,9 @@ def shard(spark: SparkSession, docs: DataFrame, n_shards: int = N_SHARDS) -> Dat
     ranges = max(n_shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
     splitters = np.array(sampled_splitters(docs, ranges), dtype=np.int64)
 
-    @F.pandas_udf("int")
-    def range_of(key: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(splitters, key.to_numpy(), side="right").astype(np.int32))
+    @F.arrow_udf("int")
+    def range_of(key: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(splitters, key.to_numpy(), side="right"), pa.int32())
 
     ranged = docs.withColumn("__range", range_of("__key"))
     in_range = Window.partitionBy("__range").orderBy("__key", "doc_id")

@@ -14,7 +14,6 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -54,9 +53,9 @@ def fingerprint(text: str | None, size: int = SHINGLE_WORDS) -> int:
 
 
 def with_fingerprints(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
-    @F.pandas_udf("long")
-    def of_texts(texts: pd.Series) -> pd.Series:
-        return pd.Series([fingerprint(t, size) for t in texts], dtype="int64")
+    @F.arrow_udf("long")
+    def of_texts(texts: pa.Array) -> pa.Array:
+        return pa.array((fingerprint(t.as_py(), size) for t in texts), pa.int64())
 
     return docs.withColumn("fingerprint", of_texts(F.col("text").cast("string")))
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.session import run_folder
 
-# A word is a run of characters other than the ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
+# Words are the runs of characters between ASCII white space.
+SPACE = r"[\x20\x09-\x0D]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -17,8 +19,18 @@ def whole(text: Column) -> Column:
     return F.coalesce(text.cast("string"), F.lit(""))
 
 
-def words(text: Column, pattern: str = WORD) -> Column:
-    return F.regexp_extract_all(whole(text), F.lit(pattern), F.lit(0))
+def words(text: Column, gap: str = SPACE) -> Column:
+    """The words of a text in order; ``gap`` matches what stands between them."""
+    return F.array_remove(F.split(whole(text), gap), "")
+
+
+def word_count(text: Column, gap: str = SPACE) -> Column:
+    return F.size(words(text, gap)).cast("long")
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def lower_ascii(text: Column) -> Column:
@@ -32,16 +44,20 @@ def window_hashes(hashes: Column, size: int) -> Column:
     Hashes of short runs are joined into those of longer ones, so a run of 8
     takes 3 passes over the array. The result has one entry for each full run.
     """
-    runs, length, total, covered = hashes, 1, None, 0
-    rest = size
-    while rest:
+
+    def grown(runs: Column, length: int, done: Column | None, covered: int, rest: int) -> Column:
         if rest & 1:
-            total = runs if total is None else _joined(total, runs, covered)
+            done = runs if done is None else _joined(done, runs, covered)
             covered += length
-        rest >>= 1
-        if rest:
-            runs, length = _joined(runs, runs, length), length * 2
-    return F.slice(total, 1, F.greatest(F.size(hashes) - (size - 1), F.lit(0)))
+        if rest == 1:
+            return done
+        return bound(_joined(runs, runs, length), lambda longer: grown(longer, length * 2, done, covered, rest >> 1))
+
+    def windows(single: Column) -> Column:
+        full = F.greatest(F.size(single) - (size - 1), F.lit(0))
+        return F.slice(grown(single, 1, None, 0, size), 1, full)
+
+    return bound(hashes, windows)
 
 
 def _joined(left: Column, right: Column, distance: int) -> Column:
