@@ -34,7 +34,7 @@ BOILERPLATE = (
     r"|privacy policy|terms of (?:use|service)|all rights reserved|lorem ipsum|click here|read more|sign up"
     r"|subscribe to our newsletter|share on (?:facebook|twitter))\b"
 )
-# A word that stands four times in a row is filler too.
+# A word four times in a row is filler too, if such runs hold more than that share of the line.
 STUTTER = r"(?:^|[\x20\x09])([^\x20\x09-\x0D]+)(?:\x20\1){3}(?=[\x20\x09]|$)"
 # Boilerplate phrases condemn short lines only; prose may mention them.
 MAX_BOILERPLATE_WORDS = 25
@@ -46,7 +46,8 @@ def line_passes(line: Column) -> Column:
     punctuation = F.regexp_count(line, F.lit(MARKED_WORD)) <= n_words * MAX_MARKED_WORDS
     separators = F.regexp_count(line, F.lit(SEPARATOR))
     navigation = (separators < 2) | (separators * WORDS_PER_SEPARATOR < n_words)
-    boilerplate = ((n_words > MAX_BOILERPLATE_WORDS) | ~line.rlike(BOILERPLATE)) & ~line.rlike(STUTTER)
+    stuttered = F.regexp_count(line, F.lit(STUTTER)) * 4
+    boilerplate = ((n_words > MAX_BOILERPLATE_WORDS) | ~line.rlike(BOILERPLATE)) & (stuttered <= n_words * MAX_MARKED_WORDS)
     return punctuation & navigation & boilerplate
 
 
