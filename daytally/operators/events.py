@@ -17,6 +17,13 @@ from daytally.functions.dates import day_of, in_days
 # Actions of the charging platform, after trimming and lower-casing.
 ACTIONS = ("register", "renew", "cancel")
 
+# Conditions on raw rows. Copies of an event differ only in their arrival, so a condition
+# may come before the dedupe, where it keeps other events out of the shuffle.
+REGISTERED = "lower(action) = 'register'"
+CANCELLED = "lower(action) = 'cancel'"
+CHANGED = "lower(action) IN ('register', 'cancel')"
+CHARGED = "amount IS NOT NULL"
+
 EVENT_COLUMNS = (
     "event_id",
     "ts",
@@ -54,16 +61,20 @@ def distinct_events(
     events: DataFrame,
     first: dt.date | None = None,
     last: dt.date | None = None,
+    only: str | None = None,
 ) -> DataFrame:
     """One row per event with a timestamp, optionally on days ``first``..``last``.
 
     Adds ``day`` (calendar date of ``ts``) and ``act`` (lower-cased action).
-    Rows with NULL ``ts`` are ignored. The day filter runs before the dedupe
-    so it reaches the Parquet scan; copies of an event share its timestamp.
+    Rows with NULL ``ts`` are ignored. The day filter and the condition
+    ``only`` (SQL, such as ``REGISTERED``) run before the dedupe, so they reach
+    the Parquet scan; copies of an event share its timestamp and its action.
     """
     cond = F.col("ts").isNotNull()
     if first is not None and last is not None:
         cond = cond & in_days("ts", first, last)
+    if only is not None:
+        cond = cond & F.expr(only)
     return (
         first_arrivals(events.where(cond))
         .withColumn("day", day_of("ts"))

@@ -38,10 +38,6 @@ def day_grid(
     return df.groupBy(*keys).agg(*cells, *extra)
 
 
-# A transposed grid gets one column per input row; wider grids are refused.
-MAX_TRANSPOSE_ROWS = 1000
-
-
 def transpose(
     df: DataFrame,
     index_col: str,
@@ -71,12 +67,8 @@ def transpose(
         F.expr(f"stack({len(labels)}, {stacked_args}) AS (`_label`, `_value`)"),
     )
     if row_labels is None:
-        row_labels = [
-            r[0] for r in df.select(F.col(index_col).cast("string")).limit(MAX_TRANSPOSE_ROWS + 1).collect()
-        ]
+        row_labels = [r[0] for r in df.select(F.col(index_col).cast("string")).collect()]
     row_labels = list(row_labels)
-    if len(row_labels) > MAX_TRANSPOSE_ROWS:
-        raise ValueError(f"transpose makes one column per row; more than {MAX_TRANSPOSE_ROWS} rows")
     if len(set(row_labels)) != len(row_labels):
         raise ValueError(f"transpose needs unique values in {index_col!r}")
     cells = [

@@ -22,7 +22,7 @@ from daytally.sources.csv import read_feed_files
 KEY = "serial_number"
 TEXT_FIELDS = ("company_name", "employee_markme", "description")
 UPDATED = ("employee_markme", "description", "leave")
-DIGITS = r"^[0-9]+$"
+DIGITS = r"\A[0-9]+\z"
 
 # Reasons a file is rejected, in the order they are reported.
 REASONS = ("missing_key", "bad_key", "bad_leave", "conflicting_key")
@@ -172,3 +172,15 @@ def load_csv_files(
     typed by the same checks as the feed table.
     """
     return run_load(spark, employees, read_feed_files(spark, paths), out_root)
+
+
+def table_key_check(table: DataFrame) -> DataFrame:
+    """``serial_number, n, reason``: keys of a stored table that are missing or held by several rows.
+
+    All rows without a key make one row with reason ``missing_key``; copies of a
+    row count towards ``repeated_key``.
+    """
+    missing = F.col(KEY).isNull()
+    return table.groupBy(KEY).agg(F.count(F.lit(1)).alias("n")).where(missing | (F.col("n") > 1)).select(
+        KEY, "n", F.when(missing, "missing_key").otherwise("repeated_key").alias("reason")
+    )

@@ -15,16 +15,16 @@ from pyspark.sql import functions as F
 
 from daytally.functions.dates import add_months, as_date, month_bounds, month_start
 from daytally.functions.names import DEFAULT_ALIASES, map_service_name
-from daytally.operators.events import cancel_events, charges, register_events
+from daytally.operators.events import CANCELLED, CHANGED, CHARGED, REGISTERED
 from daytally.plans import rollups
 from daytally.plans.channels import compare_channels, period_totals
 from daytally.plans.revenue import calendar_from_daily
 from daytally.plans.subscribers import DEFAULT_REPORT_DATE, service_day_counts
 
 
-def _month_events(raw: DataFrame, report_date: dt.date) -> DataFrame:
+def _month_events(raw: DataFrame, report_date: dt.date, only: str) -> DataFrame:
     first, last = month_bounds(report_date)
-    return rollups.events_for(raw, first, last)
+    return rollups.events_for(raw, first, last, only)
 
 
 def _mapped_counts(events: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
@@ -41,7 +41,7 @@ def new_registrations_report(
 ) -> DataFrame:
     """``day, service_name, quantity``: register events per active service and day of the month."""
     rd = as_date(report_date)
-    counts = _mapped_counts(register_events(_month_events(raw, rd)), aliases)
+    counts = _mapped_counts(_month_events(raw, rd, REGISTERED), aliases)
     return service_day_counts(counts, services, rd, aliases)
 
 
@@ -53,7 +53,7 @@ def cancellations_report(
 ) -> DataFrame:
     """``day, service_name, quantity``: cancel events per active service and day of the month."""
     rd = as_date(report_date)
-    counts = _mapped_counts(cancel_events(_month_events(raw, rd)), aliases)
+    counts = _mapped_counts(_month_events(raw, rd, CANCELLED), aliases)
     return service_day_counts(counts, services, rd, aliases)
 
 
@@ -70,7 +70,7 @@ def subscriber_base_report(
     """
     rd = as_date(report_date)
     first, last = month_bounds(rd)
-    base = rollups.subscriber_base(rollups.events_until(raw, last), first, last)
+    base = rollups.subscriber_base(rollups.events_until(raw, last, CHANGED), first, last)
     mapped = base.select(
         F.to_date("created_at").alias("day"),
         map_service_name("service_name", aliases).alias("service_name"),
@@ -79,6 +79,25 @@ def subscriber_base_report(
     return service_day_counts(mapped, services, rd, aliases)
 
 
+def subscriber_churn(
+    raw: DataFrame,
+    services: DataFrame,
+    report_date: dt.date | str = DEFAULT_REPORT_DATE,
+    aliases: Mapping[str, str] = DEFAULT_ALIASES,
+) -> DataFrame:
+    """``day, service_name, quantity``: subscribers lost per active service and day of the month.
+
+    A subscriber is lost on a day if they were on the service at the end of the
+    day before and are off it at the end of this one. Losses are counted per raw
+    service name and summed over the names that map to one service.
+    """
+    rd = as_date(report_date)
+    first, last = month_bounds(rd)
+    changes = rollups.state_changes(rollups.events_until(raw, last, CHANGED), last)
+    lost = changes.where((F.col("delta") == -1) & (F.col("day") >= F.lit(first)))
+    return service_day_counts(_mapped_counts(lost, aliases), services, rd, aliases)
+
+
 def channel_comparison(
     raw: DataFrame,
     channels: DataFrame,
@@ -88,8 +107,8 @@ def channel_comparison(
     """The PL04 comparison over register events instead of the stored channel table."""
     rd = as_date(report_date)
     first = month_start(rd)
-    events = rollups.events_for(raw, add_months(first, -1), add_months(first, 1) - dt.timedelta(days=1))
-    facts = register_events(events).select("channel", F.col("ts").alias("created_at"), F.lit(1).cast("bigint").alias("quantity"))
+    events = rollups.events_for(raw, add_months(first, -1), add_months(first, 1) - dt.timedelta(days=1), REGISTERED)
+    facts = events.select("channel", F.col("ts").alias("created_at"), F.lit(1).cast("bigint").alias("quantity"))
     return compare_channels(period_totals(facts, rd), channels, month_zero_base)
 
 
@@ -100,7 +119,7 @@ def revenue_calendar(spark: SparkSession, raw: DataFrame, year: int = 2024) -> D
     month revenue over the sum of those daily counts.
     """
     first, last = dt.date(year, 1, 1), dt.date(year, 12, 31)
-    paid = charges(rollups.events_for(raw, first, last))
+    paid = rollups.events_for(raw, first, last, CHARGED)
     daily = paid.groupBy("day").agg(
         F.sum("amount").alias("revenue"), F.count_distinct("subscriber_id").alias("abonnement")
     )

@@ -14,10 +14,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytally.functions.dates import as_date
-from daytally.operators.events import EVENT_COLUMNS
+from daytally.functions.dates import as_date, in_days
+from daytally.operators.events import CANCELLED, CHARGED, EVENT_COLUMNS, REGISTERED
 from daytally.plans import channels, revenue, rollups, service_revenue, subscribers
-from daytally.sources.sinks import write_report
+from daytally.sources.sinks import replace_partitions, write_report
 from daytally.sources.tables import read_table
 
 # The event rollups a daily run refreshes, with the columns each one stores.
@@ -29,6 +29,15 @@ EVENT_ROLLUPS: dict[str, tuple[Callable, tuple[str, ...]]] = {
     "service_revenue": (rollups.service_revenue, ("service_name", "created_at", "revenue")),
 }
 
+# The events that each of them counts.
+ROLLUP_EVENTS = {
+    "new_register": REGISTERED,
+    "cancel": CANCELLED,
+    "channel": REGISTERED,
+    "revenue": CHARGED,
+    "service_revenue": CHARGED,
+}
+
 
 def by_day_files(df: DataFrame) -> DataFrame:
     """Group rows of one day into few write tasks before a partitioned write.
@@ -88,12 +97,87 @@ def refresh_day(spark: SparkSession, raw: DataFrame, store_root: str, day: dt.da
     quantity, revenue``.
     """
     day = as_date(day)
-    events = rollups.events_for(raw, day, day)
-    for name, (fn, cols) in EVENT_ROLLUPS.items():
-        fn(events, day, day).select(*cols).write.mode("overwrite").parquet(f"{store_root}/{name}/day={day.isoformat()}")
+    # All rollups read the day's distinct events, so those are found once.
+    events = rollups.events_for(raw, day, day).persist()
+    try:
+        for name, (fn, cols) in EVENT_ROLLUPS.items():
+            fn(events, day, day).select(*cols).write.mode("overwrite").parquet(f"{store_root}/{name}/day={day.isoformat()}")
+    finally:
+        events.unpersist()
     return day_rows(spark, store_root, day)
 
 
+def backfill(spark: SparkSession, raw: DataFrame, store_root: str, first: dt.date, last: dt.date) -> None:
+    """Store every event rollup anew for the days ``first`` to ``last``."""
+    for name, (fn, cols) in EVENT_ROLLUPS.items():
+        events = rollups.events_for(raw, first, last, ROLLUP_EVENTS[name])
+        store_by_day(fn(events, first, last).select(*cols), f"{store_root}/{name}")
+
+
+def catch_up(
+    spark: SparkSession,
+    raw: DataFrame,
+    store_root: str,
+    since: dt.datetime,
+    first: dt.date = rollups.SPAN_START,
+    last: dt.date = rollups.SPAN_END,
+) -> DataFrame:
+    """Refresh the stored rollups of every day that gained events since ``since``.
+
+    The store holds the events that arrived before ``since``. A day counts if an
+    event of it arrived later for the first time; other days are left untouched,
+    and a rerun gives the same store. Returns one row per refreshed day: its new
+    events, and registrations, cancellations, revenue and charged subscribers of
+    all its events, with the revenue of the earlier ones for comparison.
+    """
+    arrived = F.col("ingested_at") >= F.lit(since.isoformat(sep=" ")).cast("timestamp_ntz")
+    touched = raw.where(arrived & in_days("ts", first, last)).select(F.to_date("ts").alias("day")).distinct()
+    days = sorted(row.day for row in touched.collect())
+    span = (days[0], days[-1]) if days else (first, first)
+    events = rollups.events_for(raw.where(F.to_date("ts").isin(days)), *span)
+    is_action = lambda act: F.count_if(F.col("act") == act)
+    amount = F.coalesce(F.col("amount"), F.lit(0))
+    counted = events.groupBy("day").agg(
+        F.count_if(arrived).alias("new_events"),
+        is_action("register").alias("registrations"),
+        is_action("cancel").alias("cancellations"),
+        F.sum(amount).cast(rollups.REVENUE).alias("revenue"),
+        F.count_distinct(F.when(F.col("amount").isNotNull(), F.col("subscriber_id"))).alias("abonnement"),
+        F.sum(F.when(arrived, F.lit(0)).otherwise(amount)).cast(rollups.REVENUE).alias("revenue_before"),
+    ).where("new_events > 0")
+    path = f"{store_root}/caught_up"
+    counted.write.mode("overwrite").parquet(path)
+    summary = spark.read.parquet(path)
+    gained = [row.day for row in summary.select("day").collect()]
+    if gained:
+        for name, (fn, cols) in EVENT_ROLLUPS.items():
+            fresh = rollups.events_for(raw.where(F.to_date("ts").isin(gained)), *span, ROLLUP_EVENTS[name])
+            rows = fn(fresh, *span).select(*cols).withColumn("day", F.to_date("created_at"))
+            replace_partitions(rollup_by_day_files(rows), f"{store_root}/{name}", ["day"])
+    return summary
+
+
+def bring_up_to_date(spark: SparkSession, raw: DataFrame, store_root: str, first: dt.date, last: dt.date) -> None:
+    """Make the store hold the rollups of ``first`` to ``last`` from all events that have arrived.
+
+    ``store_root/state`` records which days the store covers and up to which
+    arrival. Days beyond that are backfilled; otherwise only days that gained
+    events since then are refreshed, however long ago the last run was.
+    """
+    state_path = f"{store_root}/state"
+    newest = raw.agg(F.max("ingested_at")).first()[0]
+    state = stored_rollup(spark, state_path, ("first", "last", "arrived"))
+    state = state.first() if state is not None else None
+    if state is None or state.arrived is None or first < state.first or last > state.last:
+        first, last = (min(first, state.first), max(last, state.last)) if state else (first, last)
+        backfill(spark, raw, store_root, first, last)
+    else:
+        first, last = state.first, state.last
+        catch_up(spark, raw, store_root, state.arrived, first, last)
+    schema = "first date, last date, arrived timestamp_ntz"
+    spark.createDataFrame([(first, last, newest)], schema).write.mode("overwrite").parquet(state_path)
+
+
 def day_rows(spark: SparkSession, store_root: str, day: dt.date) -> DataFrame:
     """The stored rows of one day of the four reported rollups, in one table."""
     none_rev = F.lit(None).cast("decimal(38,2)")
@@ -125,7 +209,7 @@ def pl02_span(report_date: dt.date) -> tuple[dt.date, dt.date]:
 def store_service_revenue(spark: SparkSession, raw: DataFrame, store_root: str, report_date: dt.date) -> DataFrame:
     """Store two years of service revenue from the events (the PL02 backfill)."""
     first, last = pl02_span(report_date)
-    events = rollups.events_for(raw, first, last)
+    events = rollups.events_for(raw, first, last, CHARGED)
     return store_rollup(spark, rollups.service_revenue(events, first, last), f"{store_root}/service_revenue")
 
 
@@ -187,13 +271,12 @@ def pl04_report(spark: SparkSession, root: str, out_root: str, report_date: dt.d
 
 
 def daily_report_run(spark: SparkSession, root: str, work: str, report_date: dt.date | str) -> DataFrame:
-    """The whole daily run: refresh the day's event rollups, then PL01 to PL04.
+    """The whole daily run: bring the event rollups up to date, then PL01 to PL04.
 
-    The rollups live in ``work/rollups`` and are kept from one run to the
-    next, so a day's run reads one day of raw events: it recomputes that
-    day's folder of each rollup, and PL02 then reads two years of the stored
-    service revenue. The first run on an empty store backfills those two
-    years once. Returns one row per written output: ``report, report_date,
+    The rollups live in ``work/rollups`` and are kept from one run to the next.
+    A run refreshes the days that gained events since the last one, late events
+    and skipped runs included, and PL02 reads two years of the stored service
+    revenue. Days that the store lacks are backfilled first. Returns one row per written output: ``report, report_date,
     rows, path``. Rerunning a date replaces that date's outputs.
     """
     rd = as_date(report_date)
@@ -201,10 +284,8 @@ def daily_report_run(spark: SparkSession, root: str, work: str, report_date: dt.
     services = read_table(spark, root, "vas_services")
     store_root, out_root = f"{work}/rollups", f"{work}/reports"
     revenue_cols = EVENT_ROLLUPS["service_revenue"][1]
-    if stored_rollup(spark, f"{store_root}/service_revenue", revenue_cols) is None:
-        store_service_revenue(spark, raw, store_root, rd)
-    refresh_day(spark, raw, store_root, rd)
     first, last = pl02_span(rd)
+    bring_up_to_date(spark, raw, store_root, first, last)
     stored = read_by_day(spark, f"{store_root}/service_revenue", (*revenue_cols, "day")).where(
         (F.col("day") >= F.lit(first)) & (F.col("day") <= F.lit(last))
     )

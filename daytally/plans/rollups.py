@@ -77,51 +77,18 @@ def daily_revenue(events: DataFrame, start=SPAN_START, end=SPAN_END) -> DataFram
     ).select(as_midnight("day").alias("created_at"), "revenue", "abonnement")
 
 
-def daily_revenue_estimate(
-    events: DataFrame,
-    start=SPAN_START,
-    end=SPAN_END,
-    rsd: float = 0.01,
-    exact_below: int = 1000,
-) -> DataFrame:
+def daily_revenue_estimate(events: DataFrame, start=SPAN_START, end=SPAN_END) -> DataFrame:
     """``created_at, revenue, abonnement_estimate``: exact revenue, estimated subscribers.
 
-    The estimate is a HyperLogLog++ sketch with relative standard deviation
-    ``rsd`` (1%, so a 5% error is five deviations away). It merges map-side
-    and needs no shuffle of subscriber ids. On a small day a few register
-    collisions already move the count by more than 5%, so days estimated
-    below ``exact_below`` subscribers are counted exactly instead.
-
-    The per-day estimate (at most one row per day) is checkpointed to the
-    session's checkpoint folder, so the log is read once; a second pass, over
-    the small days only, runs just when such days exist. Without a
-    checkpoint folder both branches stay in one lazy plan.
+    Each day has one sketch of its subscribers with 2^15 registers, a standard
+    error of about 0.5%. Sketches merge before the shuffle, so no subscriber
+    ids are moved and the log is read once.
     """
     paid = charges(_in_span(events, as_date(start), as_date(end)))
-    estimated = paid.groupBy("day").agg(
-        F.sum("amount").cast(REVENUE).alias("revenue"),
-        F.approx_count_distinct("subscriber_id", rsd).alias("sketch"),
-    )
-    small = F.col("sketch") < F.lit(exact_below)
-    if estimated.sparkSession.sparkContext.getCheckpointDir():
-        estimated = estimated.checkpoint()
-        if estimated.where(small).isEmpty():
-            return estimated.select(
-                as_midnight("day").alias("created_at"),
-                "revenue",
-                F.col("sketch").cast("double").alias("abonnement_estimate"),
-            )
-    small_days = estimated.where(small).select("day")
-    exact = (
-        paid.join(F.broadcast(small_days), "day", "left_semi")
-        .groupBy("day")
-        .agg(F.count_distinct("subscriber_id").alias("exact"))
-    )
-    return estimated.join(exact, "day", "left").select(
-        as_midnight("day").alias("created_at"),
-        "revenue",
-        F.coalesce(F.col("exact"), F.col("sketch")).cast("double").alias("abonnement_estimate"),
-    )
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("subscriber_id", 15))
+    return paid.groupBy("day").agg(
+        F.sum("amount").cast(REVENUE).alias("revenue"), estimate.cast("double").alias("abonnement_estimate")
+    ).select(as_midnight("day").alias("created_at"), "revenue", "abonnement_estimate")
 
 
 def service_revenue(events: DataFrame, start=SPAN_START, end=SPAN_END) -> DataFrame:
@@ -132,14 +99,11 @@ def service_revenue(events: DataFrame, start=SPAN_START, end=SPAN_END) -> DataFr
     )
 
 
-def subscription_changes(events: DataFrame, end=SPAN_END) -> DataFrame:
-    """``service_name, day, delta``: net subscribers gained per service and day.
+def state_changes(events: DataFrame, end=SPAN_END) -> DataFrame:
+    """``service_name, subscriber_id, day, delta``: how each day left a subscriber's state.
 
-    A subscriber is on a service after a register and off after a cancel; a
-    repeated register or an unmatched cancel changes nothing. There is a row
-    for every service and day with a register or cancel event, with a
-    ``delta`` of 0 when no state changed, so the result also lists every
-    service that has such events.
+    One row per pair and day with a register or cancel event: 1 if the day put
+    the subscriber on the service, -1 if it took them off, 0 otherwise.
     """
     end = as_date(end)
     rc = events.where(F.col("act").isin("register", "cancel") & (F.col("day") <= F.lit(end)))
@@ -148,7 +112,19 @@ def subscription_changes(events: DataFrame, end=SPAN_END) -> DataFrame:
     )
     w = Window.partitionBy("service_name", "subscriber_id").orderBy("day")
     states = last.select("service_name", "subscriber_id", "day", F.col("last.on").alias("on"))
-    changes = states.withColumn("delta", F.col("on") - F.lag("on", 1, 0).over(w))
+    return states.withColumn("delta", F.col("on") - F.lag("on", 1, 0).over(w)).drop("on")
+
+
+def subscription_changes(events: DataFrame, end=SPAN_END) -> DataFrame:
+    """``service_name, day, delta``: net subscribers gained per service and day.
+
+    A subscriber is on a service after a register and off after a cancel; a
+    repeated register or an unmatched cancel changes nothing. There is a row
+    for every service and day with a register or cancel event, with a
+    ``delta`` of 0 when no state changed, so the result also lists every
+    service that has such events.
+    """
+    changes = state_changes(events, end)
     return changes.groupBy("service_name", "day").agg(F.sum("delta").alias("delta"))
 
 
@@ -229,37 +205,15 @@ def late_event_days(raw: DataFrame, since: dt.datetime | str = "2024-12-01 00:00
     )
 
 
-def events_for(raw: DataFrame, start=SPAN_START, end=SPAN_END) -> DataFrame:
-    """Distinct events on days ``start``..``end`` (the filter reaches the scan)."""
-    return distinct_events(raw, as_date(start), as_date(end))
+def events_for(raw: DataFrame, start=SPAN_START, end=SPAN_END, only: str | None = None) -> DataFrame:
+    """Distinct events on days ``start``..``end`` that meet ``only`` (both filters reach the scan)."""
+    return distinct_events(raw, as_date(start), as_date(end), only)
 
 
-def events_until(raw: DataFrame, end=SPAN_END) -> DataFrame:
+def events_until(raw: DataFrame, end=SPAN_END, only: str | None = None) -> DataFrame:
     """Distinct events up to the end of day ``end``, all history included."""
     end = as_date(end)
-    return distinct_events(raw.where(F.col("ts") < F.lit(end + dt.timedelta(days=1)).cast("timestamp_ntz")))
-
-
-def day_rollups(events: DataFrame, day: dt.date) -> DataFrame:
-    """``rollup, name, created_at, quantity, revenue``: the four rollups of one day.
-
-    ``'new_register'`` and ``'cancel'`` count events per service,
-    ``'channel'`` register events per non-NULL channel, and ``'revenue'`` is
-    one row with no name, the distinct charged subscribers and their amounts.
-    """
-    day = as_date(day)
-    one = _in_span(events, day, day)
-    none_rev = F.lit(None).cast(REVENUE)
-    parts = [
-        new_registrations(one, day, day).select(F.lit("new_register").alias("rollup"), F.col("service_name").alias("name"), "created_at", "quantity", none_rev.alias("revenue")),
-        cancellations(one, day, day).select(F.lit("cancel").alias("rollup"), F.col("service_name").alias("name"), "created_at", "quantity", none_rev.alias("revenue")),
-        channel_registrations(one, day, day).select(F.lit("channel").alias("rollup"), F.col("channel").alias("name"), "created_at", "quantity", none_rev.alias("revenue")),
-        daily_revenue(one, day, day).select(F.lit("revenue").alias("rollup"), F.lit(None).cast("string").alias("name"), "created_at", F.col("abonnement").alias("quantity"), "revenue"),
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return distinct_events(raw.where(F.col("ts") < F.lit(end + dt.timedelta(days=1)).cast("timestamp_ntz")), only=only)
 
 
 __all__ = [
@@ -269,12 +223,12 @@ __all__ = [
     "clean_events",
     "daily_revenue",
     "daily_revenue_estimate",
-    "day_rollups",
     "events_for",
     "events_until",
     "late_event_days",
     "new_registrations",
     "service_revenue",
+    "state_changes",
     "subscriber_base",
     "subscription_changes",
 ]

@@ -22,9 +22,6 @@ from daytally.operators.spines import with_days
 
 DEFAULT_REPORT_DATE = dt.date(2024, 3, 1)
 
-# The legacy grid gets one column per active service; larger catalogues are refused.
-MAX_GRID_SERVICES = 1000
-
 # Sheet names of the PL03 report and the fact table each one reads.
 SHEETS = (("base", "accumulate_by_day"), ("new", "new_register_by_day"), ("cancel", "cancle_by_day"))
 
@@ -109,16 +106,13 @@ def legacy_wide_grid(
 ) -> DataFrame:
     """The legacy sheet layout: one row per day, one column per active service.
 
-    Column names are the service names, read from the (bounded) list of
+    Column names are the service names, read from the catalogue's list of
     active services: from the catalogue ``services`` when given, which
     avoids evaluating ``daily`` twice, else from ``daily``. Cells are the
     day's quantity.
     """
     names_from = active_services(services) if services is not None else daily.select("service_name")
-    found = names_from.distinct().limit(MAX_GRID_SERVICES + 1).collect()
-    if len(found) > MAX_GRID_SERVICES:
-        raise ValueError(f"the legacy grid has one column per service; more than {MAX_GRID_SERVICES} services")
-    names = sorted(r[0] for r in found)
+    names = sorted(r[0] for r in names_from.distinct().collect())
     long = daily.select(F.date_format("day", "dd").alias("day"), "service_name", "quantity")
     cells = [
         F.sum(F.when(F.col("service_name") == F.lit(name), F.col("quantity"))).alias(f"_s{i}")
@@ -134,7 +128,7 @@ def transpose_grid(wide: DataFrame, report_date: dt.date | str | None = None) ->
     With ``report_date`` the day labels are the days of its month, known
     without reading the grid; otherwise they are read from it.
     """
-    names = [c for c in wide.columns if c != "day"]
+    names = wide.columns[1:]
     labels = None
     if report_date is not None:
         labels = [f"{d:02d}" for d in range(1, days_in_month(as_date(report_date)) + 1)]

@@ -2,9 +2,9 @@
 
 Each function takes a Spark session and the folder holding the input tables
 (``<root>/<table>.parquet``), reads what it needs with the declared schemas,
-and returns the report as a DataFrame with the default parameters: report
-date 2024-03-01, year 2024, rollup span 2023-01-01 to 2024-12-31. Jobs that
-write outputs put them under the session's checkpoint folder
+and returns the report as a DataFrame. Reports for a date take it as
+``report_date`` (2024-03-01 unless given); the others cover 2024 or the rollup
+span 2023-01-01 to 2024-12-31. Jobs that write outputs put them under the session's checkpoint folder
 (``spark.checkpoint.dir``), which on a cluster is shared storage.
 """
 
@@ -13,15 +13,20 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from daytally.operators.events import CANCELLED, CHANGED, CHARGED, REGISTERED
 from daytally.plans import activation, channels, employees, event_reports, jobs, revenue, rollups, subscribers
 from daytally.plans.subscribers import DEFAULT_REPORT_DATE
-from daytally.schemas import CRM_CUSTOMERS
-from daytally.session import run_folder
+from daytally.schemas import CRM_CUSTOMERS, EMPLOYEES
+from daytally.session import job_folder, run_folder
 from daytally.sources.csv import read_csv
 from daytally.sources.sinks import export_table
 from daytally.sources.tables import read_table
 
+Date = dt.date | str
+CATCH_UP_SINCE = dt.datetime(2024, 12, 1)
+
 
 def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     return revenue.daily_revenue(spark, read_table(spark, root, "revenue_vas"))
@@ -116,46 +121,55 @@ def _stored(spark: SparkSession, job: str, df: DataFrame) -> DataFrame:
 
 
 def rollup_new_registrations(spark: SparkSession, root: str) -> DataFrame:
-    events = rollups.events_for(_events(spark, root))
+    events = rollups.events_for(_events(spark, root), only=REGISTERED)
     return _stored(spark, "rollup_new_registrations", rollups.new_registrations(events))
 
 
 def rollup_cancellations(spark: SparkSession, root: str) -> DataFrame:
-    events = rollups.events_for(_events(spark, root))
+    events = rollups.events_for(_events(spark, root), only=CANCELLED)
     return _stored(spark, "rollup_cancellations", rollups.cancellations(events))
 
 
 def rollup_channels(spark: SparkSession, root: str) -> DataFrame:
-    events = rollups.events_for(_events(spark, root))
+    events = rollups.events_for(_events(spark, root), only=REGISTERED)
     return _stored(spark, "rollup_channels", rollups.channel_registrations(events))
 
 
 def rollup_revenue(spark: SparkSession, root: str) -> DataFrame:
-    events = rollups.events_for(_events(spark, root))
+    events = rollups.events_for(_events(spark, root), only=CHARGED)
     return _stored(spark, "rollup_revenue", rollups.daily_revenue(events))
 
 
 def rollup_service_revenue(spark: SparkSession, root: str) -> DataFrame:
-    events = rollups.events_for(_events(spark, root))
+    events = rollups.events_for(_events(spark, root), only=CHARGED)
     return _stored(spark, "rollup_service_revenue", rollups.service_revenue(events))
 
 
 def rollup_subscriber_base(spark: SparkSession, root: str) -> DataFrame:
-    events = rollups.events_until(_events(spark, root))
+    events = rollups.events_until(_events(spark, root), only=CHANGED)
     return _stored(spark, "rollup_subscriber_base", rollups.subscriber_base(events))
 
 
 def rollup_revenue_approx(spark: SparkSession, root: str) -> DataFrame:
-    return rollups.daily_revenue_estimate(rollups.events_for(_events(spark, root)))
+    return rollups.daily_revenue_estimate(rollups.events_for(_events(spark, root), only=CHARGED))
 
 
 def late_event_days(spark: SparkSession, root: str) -> DataFrame:
     return rollups.late_event_days(_events(spark, root))
 
 
-def rollup_refresh_day(spark: SparkSession, root: str) -> DataFrame:
-    store = f"{run_folder(spark, 'rollup_refresh_day')}/rollups"
-    return jobs.refresh_day(spark, _events(spark, root), store, DEFAULT_REPORT_DATE)
+def rollup_refresh_day(spark: SparkSession, root: str, report_date: Date = DEFAULT_REPORT_DATE) -> DataFrame:
+    return jobs.refresh_day(spark, _events(spark, root), f"{job_folder(spark, 'day_rollups', root)}", report_date)
+
+
+def rollup_catch_up(spark: SparkSession, root: str, since: dt.datetime = CATCH_UP_SINCE) -> DataFrame:
+    """Fill a store with the events that arrived before ``since``, then bring it up to date."""
+    raw = _events(spark, root)
+    store = f"{run_folder(spark, 'rollup_catch_up')}/rollups"
+    earlier = raw.where(F.col("ingested_at") < F.lit(since.isoformat(sep=" ")).cast("timestamp_ntz"))
+    jobs.backfill(spark, earlier, store, rollups.SPAN_START, rollups.SPAN_END)
+    # Events outside the span of the reports have their days as well.
+    return jobs.catch_up(spark, raw, store, since, dt.date(1900, 1, 1), dt.date(2200, 1, 1))
 
 
 def events_new_registrations_report(spark: SparkSession, root: str) -> DataFrame:
@@ -181,27 +195,31 @@ def events_revenue_calendar(spark: SparkSession, root: str) -> DataFrame:
 # Report files for one date (PL01 to PL04) and the whole daily run.
 
 
-def pl01_revenue_report(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.pl01_report(spark, root, f"{run_folder(spark, 'reports')}", DEFAULT_REPORT_DATE)
+def pl01_revenue_report(spark: SparkSession, root: str, report_date: Date = DEFAULT_REPORT_DATE) -> DataFrame:
+    return jobs.pl01_report(spark, root, job_folder(spark, "reports", root), report_date)
 
 
-def pl02_service_revenue_report(spark: SparkSession, root: str) -> DataFrame:
-    work = run_folder(spark, "pl02_service_revenue_report")
+def pl02_service_revenue_report(spark: SparkSession, root: str, report_date: Date = DEFAULT_REPORT_DATE) -> DataFrame:
+    rollup_store, reports = job_folder(spark, "pl02_rollups", root), job_folder(spark, "reports", root)
     return jobs.pl02_report(
-        spark, _events(spark, root), read_table(spark, root, "vas_services"), f"{work}/rollups", f"{work}/reports", DEFAULT_REPORT_DATE
+        spark, _events(spark, root), read_table(spark, root, "vas_services"), rollup_store, reports, report_date
     )
 
 
-def pl03_subscriber_report(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.pl03_report(spark, root, run_folder(spark, "reports"), DEFAULT_REPORT_DATE)
+def pl03_subscriber_report(spark: SparkSession, root: str, report_date: Date = DEFAULT_REPORT_DATE) -> DataFrame:
+    return jobs.pl03_report(spark, root, job_folder(spark, "reports", root), report_date)
+
 
+def pl04_channel_report(spark: SparkSession, root: str, report_date: Date = DEFAULT_REPORT_DATE) -> DataFrame:
+    return jobs.pl04_report(spark, root, job_folder(spark, "reports", root), report_date)
 
-def pl04_channel_report(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.pl04_report(spark, root, run_folder(spark, "reports"), DEFAULT_REPORT_DATE)
 
+def daily_report_run(spark: SparkSession, root: str, report_date: Date = DEFAULT_REPORT_DATE) -> DataFrame:
+    return jobs.daily_report_run(spark, root, job_folder(spark, "daily_report_run", root), report_date)
 
-def daily_report_run(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.daily_report_run(spark, root, run_folder(spark, "daily_report_run"), DEFAULT_REPORT_DATE)
+
+def subscriber_churn_by_day(spark: SparkSession, root: str, report_date: Date = DEFAULT_REPORT_DATE) -> DataFrame:
+    return event_reports.subscriber_churn(_events(spark, root), read_table(spark, root, "vas_services"), report_date)
 
 
 # Table upkeep: activation and the employee CSV load.
@@ -249,3 +267,7 @@ def employee_csv_load(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "employee_feed"),
         run_folder(spark, "employee_csv_load"),
     )
+
+
+def employee_table_key_check(spark: SparkSession, root: str) -> DataFrame:
+    return employees.table_key_check(read_table(spark, root, "employees_snapshot", EMPLOYEES))

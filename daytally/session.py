@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -13,30 +14,39 @@ def work_root(spark: SparkSession) -> str:
 
     Jobs that store tables, checkpoints or reports without an explicit path
     put them here, so every executor sees them and they survive the loss of
-    any one machine. Without that setting, the SQL warehouse folder (where
-    Spark keeps managed tables) is used.
+    any one machine. On a cluster a missing setting is an error. A local
+    session has one machine only, so its SQL warehouse folder does as well.
     """
-    root = (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.sql.warehouse.dir", None)
-    )
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local") and "cluster" not in spark.sparkContext.master:
+        root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines share")
     return root.rstrip("/")
 
 
+def job_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The folder in which ``job`` keeps its outputs for the tables under ``source``.
+
+    It is the same at every call, so a rerun finds and replaces earlier outputs,
+    and tables from another folder never mix with them.
+    """
+    return f"{work_root(spark)}/daytally/{job}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder under the work root for one run of ``job``."""
     stamp = dt.datetime.now().strftime("%Y%m%dT%H%M%S")
     return f"{work_root(spark)}/daytally/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def build_session(app_name: str = "daytally", master: str | None = None) -> SparkSession:
+def build_session(app_name: str = "daytally", master: str | None = None, work: str | None = None) -> SparkSession:
     """A session with the settings the jobs are written for.
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at run
     time, and splits skewed join partitions. The UI stays off for batch runs.
+    ``work`` is the shared folder for the jobs' outputs (``spark.checkpoint.dir``);
+    it can't be changed once the session runs.
     """
     builder = (
         SparkSession.builder.appName(app_name)
@@ -47,4 +57,6 @@ def build_session(app_name: str = "daytally", master: str | None = None) -> Spar
     )
     if master:
         builder = builder.master(master)
+    if work:
+        builder = builder.config("spark.checkpoint.dir", work)
     return builder.getOrCreate()

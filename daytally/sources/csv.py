@@ -88,15 +88,19 @@ def read_feed_files(
 ) -> DataFrame:
     """Read employee CSV files as text fields, one feed row per data line.
 
-    ``batch_id`` is taken from each file's name (the digits in it, unless
-    ``batch_of_file`` maps a file name column to a batch id). Line numbers are
+    ``batch_id`` is made of all digits in a file's name, so dated names stay
+    apart and in order; a name without digits, or with too many, gives a
+    checksum of the name. ``batch_of_file`` may map a file name column to other
+    batch ids. Line numbers are
     not kept by Spark's CSV reader, so ``line_no`` is NULL here.
     """
     raw = read_csv(spark, path, EMPLOYEE_CSV_TEXT).withColumn("_file", F.col("_metadata.file_name"))
     batch = (
         batch_of_file(F.col("_file"))
         if batch_of_file is not None
-        else F.regexp_extract(F.col("_file"), r"([0-9]+)", 1).cast("bigint")
+        else F.coalesce(
+            F.regexp_replace("_file", "[^0-9]", "").try_cast("bigint"), F.crc32(F.col("_file").cast("binary"))
+        )
     )
     return raw.select(
         batch.alias("batch_id"),

@@ -22,10 +22,11 @@ def report_path(root: str, report: str, report_date: dt.date) -> str:
 def write_report(df: DataFrame, root: str, report: str, report_date: dt.date, fmt: str = "parquet") -> str:
     """Write a report for a date, replacing an earlier run for that date.
 
-    Reports are small aggregated grids, so they are coalesced to one file.
+    Reports are small aggregated grids, so they are gathered into one file
+    after they are computed in parallel.
     """
     path = report_path(root, report, report_date)
-    df.coalesce(1).write.mode("overwrite").format(fmt).option("header", "true").save(path)
+    df.repartition(1).write.mode("overwrite").format(fmt).option("header", "true").save(path)
     return path
 
 

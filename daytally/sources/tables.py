@@ -18,9 +18,17 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read table ``name`` under ``root`` with its declared schema."""
+    """Read table ``name`` under ``root`` with its declared schema.
+
+    A declared column that the files lack is an error; Spark alone would read it
+    as NULL.
+    """
     schema = schema or TABLES[name]
-    return spark.read.schema(schema).parquet(table_path(root, name))
+    path = table_path(root, name)
+    missing = set(schema.fieldNames()) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path} lacks columns: {', '.join(sorted(missing))}")
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_jdbc(

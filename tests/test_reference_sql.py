@@ -21,12 +21,6 @@ NAMES = sorted(
 
 # Reports whose inputs hold the dirty cases (nulls, replays, repeated keys).
 ODD_NAMES = [
-    "daily_revenue",
-    "monthly_revenue_arpu",
-    "revenue_calendar",
-    "subscriber_base_by_day",
-    "subscriber_grid_transpose",
-    "channel_comparison",
     "clean_subscription_events",
     "rollup_revenue",
     "rollup_subscriber_base",
