@@ -123,7 +123,8 @@ class Block:
         self.doc = np.repeat(np.arange(len(parsed)), [len(s) for s, _ in parsed])
         self.start = np.concatenate([s for s, _ in parsed]) if parsed else np.zeros(0, np.int64)
         self.stop = np.concatenate([np.append(s[1:], len(t) - MATCH + 1)[: len(s)] for (s, _), t in zip(parsed, self.texts)])
-        self.trigger = (np.concatenate([t for _, t in parsed]) >> np.uint64(32)).astype(np.uint32)
+        # A trigger is the least of many hashes, so its high bits are nearly all alike; the low ones tell triggers apart.
+        self.trigger = np.concatenate([t for _, t in parsed]).astype(np.uint32)
         digest = xxhash.xxh3_64_intdigest
         values = [
             digest(text[a : b + MATCH - 1])
