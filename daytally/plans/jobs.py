@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -107,12 +108,22 @@ def refresh_day(spark: SparkSession, raw: DataFrame, store_root: str, day: dt.da
     return day_rows(spark, store_root, day)
 
 
+def _side_by_side(job: Callable[[str], None]) -> None:
+    """Run ``job`` for every event rollup at once: most of the time goes into moving many small day files."""
+    with ThreadPoolExecutor(len(EVENT_ROLLUPS)) as pool:
+        list(pool.map(job, EVENT_ROLLUPS))
+
+
 def backfill(spark: SparkSession, raw: DataFrame, store_root: str, first: dt.date, last: dt.date) -> None:
     """Store every event rollup anew for the days ``first`` to ``last``."""
-    for name, (fn, cols) in EVENT_ROLLUPS.items():
+
+    def store(name: str) -> None:
+        fn, cols = EVENT_ROLLUPS[name]
         events = rollups.events_for(raw, first, last, ROLLUP_EVENTS[name])
         store_by_day(fn(events, first, last).select(*cols), f"{store_root}/{name}")
 
+    _side_by_side(store)
+
 
 def catch_up(
     spark: SparkSession,
@@ -150,10 +161,14 @@ def catch_up(
     summary = spark.read.parquet(path)
     gained = [row.day for row in summary.select("day").collect()]
     if gained:
-        for name, (fn, cols) in EVENT_ROLLUPS.items():
+
+        def refresh(name: str) -> None:
+            fn, cols = EVENT_ROLLUPS[name]
             fresh = rollups.events_for(raw.where(F.to_date("ts").isin(gained)), *span, ROLLUP_EVENTS[name])
             rows = fn(fresh, *span).select(*cols).withColumn("day", F.to_date("created_at"))
             replace_partitions(rollup_by_day_files(rows), f"{store_root}/{name}", ["day"])
+
+        _side_by_side(refresh)
     return summary
 
 
