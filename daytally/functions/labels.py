@@ -11,14 +11,14 @@ DAY_SUBTOTAL_LABELS = ("Lũy kế Tháng", "Lũy kế tới ngày")
 
 
 def day_label_sort_key(label: Column | str) -> Column:
-    """32 for a subtotal label, the number for an all-digit label, else NULL.
+    """A key that orders day labels by number, with a subtotal label as 32 and others NULL.
 
-    Sort with ``asc_nulls_last`` so that other labels come last, and break the
-    tie between the two subtotals by the label itself.
+    The key holds the number's length and digits without leading zeros, so a
+    number of any length has its place. Sort with ``asc_nulls_last`` so that
+    other labels come last, and break ties by the label itself.
     """
     label = F.col(label) if isinstance(label, str) else label
-    return (
-        F.when(label.isin(*DAY_SUBTOTAL_LABELS), F.lit(32))
-        .when(label.rlike(r"^[0-9]+$"), label.try_cast("int"))
-        .otherwise(F.lit(None).cast("int"))
+    number = F.when(label.isin(*DAY_SUBTOTAL_LABELS), F.lit("32")).when(
+        label.rlike(r"\A[0-9]+\z"), F.regexp_replace(label, "^0+", "")
     )
+    return F.when(number.isNotNull(), F.struct(F.length(number).alias("length"), number.alias("digits")))

@@ -153,11 +153,14 @@ def load_feed(employees: DataFrame, feed: DataFrame) -> tuple[DataFrame, DataFra
 def run_load(spark: SparkSession, employees: DataFrame, feed: DataFrame, out_root: str) -> DataFrame:
     """Write the rejected files, then the new table snapshot; return the snapshot.
 
-    Outputs go to ``out_root/rejected`` and ``out_root/employees``; the input
-    table is never overwritten, and a rerun writes the same rows.
+    Outputs go to ``out_root/checks`` (every file), ``out_root/rejected`` and
+    ``out_root/employees``; the input table is never overwritten, and a rerun
+    writes the same rows. The checks are computed once and read back.
     """
-    table, rejected = load_feed(employees, feed)
-    rejected.write.mode("overwrite").parquet(f"{out_root}/rejected")
+    batch_validation(feed).write.mode("overwrite").parquet(f"{out_root}/checks")
+    checks = spark.read.parquet(f"{out_root}/checks")
+    checks.where(~F.col("accepted")).write.mode("overwrite").parquet(f"{out_root}/rejected")
+    table = apply_files(employees, accepted_lines(feed, checks))
     table.write.mode("overwrite").parquet(f"{out_root}/employees")
     return spark.read.parquet(f"{out_root}/employees")
 

@@ -102,10 +102,13 @@ def service_revenue_listing(export: DataFrame) -> DataFrame:
 
     Rows are ordered by service, then numeric day labels, then the two
     subtotal labels (tied at 32, broken by the label), then any other label.
-    ``position`` numbers each service's rows from 1; the window holds one
-    service's labels, so it stays small.
+    ``position`` numbers each service's rows from 1 and stands after the label;
+    all other columns stay as they are. The window holds one service's labels,
+    so it stays small.
     """
     w = Window.partitionBy("service_name").orderBy(
         day_label_sort_key("specific_day").asc_nulls_last(), F.col("specific_day").asc_nulls_last()
     )
-    return export.select(F.row_number().over(w).alias("position"), *[c for c in export.columns if c != "position"])
+    keys = ("service_name", "specific_day")
+    rest = [c for c in export.columns if c not in (*keys, "position")]
+    return export.select(*keys, F.row_number().over(w).alias("position"), *rest)

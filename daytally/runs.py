@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.operators.events import CANCELLED, CHANGED, CHARGED, REGISTERED
-from daytally.plans import activation, channels, employees, event_reports, jobs, revenue, rollups, subscribers
+from daytally.plans import activation, channels, controls, employee_files, employees, event_reports, jobs, retention
+from daytally.plans import revenue, rollups, service_revenue, subscribers
 from daytally.plans.subscribers import DEFAULT_REPORT_DATE
 from daytally.schemas import CRM_CUSTOMERS, EMPLOYEES
 from daytally.session import job_folder, run_folder
@@ -222,6 +223,32 @@ def subscriber_churn_by_day(spark: SparkSession, root: str, report_date: Date =
     return event_reports.subscriber_churn(_events(spark, root), read_table(spark, root, "vas_services"), report_date)
 
 
+def subscriber_retention(spark: SparkSession, root: str, last_month: Date = retention.LAST_MONTH) -> DataFrame:
+    return retention.subscriber_retention(_events(spark, root), last_month)
+
+
+def service_revenue_listing(spark: SparkSession, root: str) -> DataFrame:
+    return service_revenue.service_revenue_listing(read_table(spark, root, "service_revenue_daily_data_export"))
+
+
+# Controls: stored tables against the event log and the catalogues.
+
+
+def rollup_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    stored = ("revenue_vas", "new_register_by_day", "cancle_by_day", "channel_report_by_day")
+    return controls.rollup_reconciliation(_events(spark, root), *[read_table(spark, root, name) for name in stored])
+
+
+def unreported_facts(spark: SparkSession, root: str, report_date: Date = DEFAULT_REPORT_DATE) -> DataFrame:
+    return controls.unreported_facts(
+        {sheet: read_table(spark, root, table) for sheet, table in subscribers.SHEETS},
+        read_table(spark, root, "channel_report_by_day"),
+        read_table(spark, root, "vas_services"),
+        read_table(spark, root, "vas_channels"),
+        report_date,
+    )
+
+
 # Table upkeep: activation and the employee CSV load.
 
 
@@ -271,3 +298,8 @@ def employee_csv_load(spark: SparkSession, root: str) -> DataFrame:
 
 def employee_table_key_check(spark: SparkSession, root: str) -> DataFrame:
     return employees.table_key_check(read_table(spark, root, "employees_snapshot", EMPLOYEES))
+
+
+def employee_file_staging(spark: SparkSession, root: str) -> DataFrame:
+    files = read_table(spark, root, "employee_files")
+    return employee_files.stage_files(spark, files, job_folder(spark, "employee_file_staging", root))

@@ -87,6 +87,19 @@ ACCOUNTS = T.StructType([
     T.StructField("opened_at", T.TimestampNTZType()),
 ])
 
+EMPLOYEE_FILES = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("content", T.StringType()),
+])
+
+# The service revenue report as stored: four comparisons, then the months of this year and the last.
+SERVICE_REVENUE_EXPORT = T.StructType([
+    T.StructField("service_name", T.StringType()),
+    T.StructField("specific_day", T.StringType()),
+    *[T.StructField(name, MONEY) for name in ("mom_delta", "mom_pct", "yoy_delta", "yoy_pct")],
+    *[T.StructField(f"{year}_{month:02d}", MONEY) for year in ("cur", "prev") for month in range(1, 13)],
+])
+
 TABLES = {
     "vas_services": VAS_SERVICES,
     "vas_channels": VAS_CHANNELS,
@@ -98,6 +111,8 @@ TABLES = {
     "subscription_events": SUBSCRIPTION_EVENTS,
     "employees": EMPLOYEES,
     "employee_feed": EMPLOYEE_FEED,
+    "employee_files": EMPLOYEE_FILES,
+    "service_revenue_daily_data_export": SERVICE_REVENUE_EXPORT,
     "crm_customers": CRM_CUSTOMERS,
     "accounts": ACCOUNTS,
 }
