@@ -17,12 +17,12 @@ from daytally.functions.dates import day_of, in_days
 # Actions of the charging platform, after trimming and lower-casing.
 ACTIONS = ("register", "renew", "cancel")
 
-# Conditions on raw rows. Copies of an event differ only in their arrival, so a condition
-# may come before the dedupe, where it keeps other events out of the shuffle.
+# Conditions on raw rows. Copies of an event share its action, so these may come before the
+# dedupe, where they keep other events out of the shuffle. A copy may lack the amount or the
+# channel that another one has, so conditions on those must wait until the first arrival is known.
 REGISTERED = "lower(action) = 'register'"
 CANCELLED = "lower(action) = 'cancel'"
 CHANGED = "lower(action) IN ('register', 'cancel')"
-CHARGED = "amount IS NOT NULL"
 
 EVENT_COLUMNS = (
     "event_id",

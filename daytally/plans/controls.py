@@ -15,8 +15,6 @@ from daytally.operators.events import distinct_events
 from daytally.plans.subscribers import DEFAULT_REPORT_DATE
 
 AMOUNT = "decimal(38,2)"
-# Events that count towards any stored table: charges, registrations and cancellations.
-COUNTED = "amount IS NOT NULL OR lower(action) IN ('register', 'cancel')"
 
 
 def rollup_reconciliation(
@@ -39,7 +37,7 @@ def rollup_reconciliation(
         F.when(registered & F.col("channel").isNotNull(), entry("channel", F.col("channel"), one)),
         F.when(F.col("act") == "cancel", entry("cancel", F.col("service_name"), one)),
     )
-    counted = distinct_events(events, only=COUNTED).select("day", F.explode(F.array_compact(entries)).alias("e"))
+    counted = distinct_events(events).select("day", F.explode(F.array_compact(entries)).alias("e"))
     none = F.lit(None).cast(AMOUNT)
 
     def stored(table: DataFrame, rollup: str, name: Column, value: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from daytally.functions.dates import add_months, as_date, month_bounds, month_start
 from daytally.functions.names import DEFAULT_ALIASES, map_service_name
-from daytally.operators.events import CANCELLED, CHANGED, CHARGED, REGISTERED
+from daytally.operators.events import CANCELLED, CHANGED, REGISTERED, charges
 from daytally.plans import rollups
 from daytally.plans.channels import compare_channels, period_totals
 from daytally.plans.revenue import calendar_from_daily
@@ -119,7 +119,7 @@ def revenue_calendar(spark: SparkSession, raw: DataFrame, year: int = 2024) -> D
     month revenue over the sum of those daily counts.
     """
     first, last = dt.date(year, 1, 1), dt.date(year, 12, 31)
-    paid = rollups.events_for(raw, first, last, CHARGED)
+    paid = charges(rollups.events_for(raw, first, last))
     daily = paid.groupBy("day").agg(
         F.sum("amount").alias("revenue"), F.count_distinct("subscriber_id").alias("abonnement")
     )

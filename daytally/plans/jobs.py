@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.functions.dates import as_date, in_days
-from daytally.operators.events import CANCELLED, CHARGED, EVENT_COLUMNS, REGISTERED
+from daytally.operators.events import CANCELLED, EVENT_COLUMNS, REGISTERED
 from daytally.plans import channels, revenue, rollups, service_revenue, subscribers
 from daytally.sources.sinks import replace_partitions, write_report
 from daytally.sources.tables import read_table
@@ -30,13 +30,13 @@ EVENT_ROLLUPS: dict[str, tuple[Callable, tuple[str, ...]]] = {
     "service_revenue": (rollups.service_revenue, ("service_name", "created_at", "revenue")),
 }
 
-# The events that each of them counts.
+# Conditions that keep other events out before the dedupe; None where only the first arrival can tell.
 ROLLUP_EVENTS = {
     "new_register": REGISTERED,
     "cancel": CANCELLED,
     "channel": REGISTERED,
-    "revenue": CHARGED,
-    "service_revenue": CHARGED,
+    "revenue": None,
+    "service_revenue": None,
 }
 
 
@@ -224,7 +224,7 @@ def pl02_span(report_date: dt.date) -> tuple[dt.date, dt.date]:
 def store_service_revenue(spark: SparkSession, raw: DataFrame, store_root: str, report_date: dt.date) -> DataFrame:
     """Store two years of service revenue from the events (the PL02 backfill)."""
     first, last = pl02_span(report_date)
-    events = rollups.events_for(raw, first, last, CHARGED)
+    events = rollups.events_for(raw, first, last)
     return store_rollup(spark, rollups.service_revenue(events, first, last), f"{store_root}/service_revenue")
 
 

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytally.operators.events import CANCELLED, CHANGED, CHARGED, REGISTERED
+from daytally.operators.events import CANCELLED, CHANGED, REGISTERED
 from daytally.plans import activation, channels, controls, employee_files, employees, event_reports, jobs, retention
 from daytally.plans import revenue, rollups, service_revenue, subscribers
 from daytally.plans.subscribers import DEFAULT_REPORT_DATE
@@ -137,12 +137,12 @@ def rollup_channels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rollup_revenue(spark: SparkSession, root: str) -> DataFrame:
-    events = rollups.events_for(_events(spark, root), only=CHARGED)
+    events = rollups.events_for(_events(spark, root))
     return _stored(spark, "rollup_revenue", rollups.daily_revenue(events))
 
 
 def rollup_service_revenue(spark: SparkSession, root: str) -> DataFrame:
-    events = rollups.events_for(_events(spark, root), only=CHARGED)
+    events = rollups.events_for(_events(spark, root))
     return _stored(spark, "rollup_service_revenue", rollups.service_revenue(events))
 
 
@@ -152,7 +152,7 @@ def rollup_subscriber_base(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rollup_revenue_approx(spark: SparkSession, root: str) -> DataFrame:
-    return rollups.daily_revenue_estimate(rollups.events_for(_events(spark, root), only=CHARGED))
+    return rollups.daily_revenue_estimate(rollups.events_for(_events(spark, root)))
 
 
 def late_event_days(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from daytally.operators.events import CHARGED, REGISTERED
+from daytally.operators.events import REGISTERED
 from daytally.plans import event_reports, jobs, rollups, subscribers
 from daytally.plans.employees import table_key_check
 from daytally.schemas import SUBSCRIPTION_EVENTS
@@ -72,7 +72,7 @@ def test_estimated_subscribers_on_small_and_large_days(spark):
         F.col("id").alias("subscriber_id"), F.lit("A").alias("service_name"), F.lit("renew").alias("action"),
         F.lit(1).cast("decimal(18,2)").alias("amount"), F.lit("2024-03-02").cast("timestamp_ntz").alias("ingested_at"),
     )
-    got = {r.created_at.day: r.abonnement_estimate for r in rollups.daily_revenue_estimate(rollups.events_for(ids, only=CHARGED)).collect()}
+    got = {r.created_at.day: r.abonnement_estimate for r in rollups.daily_revenue_estimate(rollups.events_for(ids)).collect()}
     assert got[1] == 10 and abs(got[2] - 5000) < 100
 
 
