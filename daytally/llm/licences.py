@@ -1,44 +1,85 @@
 """Licence recognition by sentences.
 
-A text is cut into sentences, each normalised sentence is looked up among the
-sentences of known licence notices, and the sequence of identifiers found is
-held against ordered rules. A rule names a licence and the sentences that must
-appear in that order, with any other text between them.
+Known sentences of licence notices are looked up in each text, and the sequence
+of identifiers found is held against ordered rules. A rule names a licence and
+the sentences that must appear in that order, with any other text between them.
+
+Texts and known sentences are reduced to their words in the same way, so line
+breaks, comment marks and punctuation don't matter. Short statements must fill
+whole lines or sentences, since prose may quote them; the long clauses of legal
+texts count wherever they stand.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daytally.llm.text import whole
 
-# Normalised sentences of common licence notices and the identifier of each.
-SENTENCES = {
-    "released under the mit license": "mit-notice",
-    "licensed under the mit license": "mit-notice",
-    "this project is licensed under the mit license": "mit-notice",
-    "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions": "mit-grant",
-    "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software": "mit-condition",
-    "licensed under the apache license version 2 0": "apache-notice",
-    "licensed under the apache license version 2 0 the license": "apache-notice",
-    "you may not use this file except in compliance with the license": "apache-condition",
-    "you may obtain a copy of the license at": "apache-copy",
-    "this work is licensed under the gnu general public license version 3": "gpl3-notice",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version": "gpl3-grant",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version": "gpl2-grant",
-    "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose": "gpl-warranty",
-    "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd-grant",
-    "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "bsd-source",
-    "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution": "bsd-binary",
-    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission": "bsd-names",
-    "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl2-notice",
-    "licensed under cc by nc 4 0": "cc-by-nc-4",
-    "licensed under cc by 4 0": "cc-by-4",
-    "licensed under cc by sa 4 0": "cc-by-sa-4",
-    "this work is licensed under a creative commons attribution 4 0 international license": "cc-by-4",
-    "this work is licensed under a creative commons attribution sharealike 4 0 international license": "cc-by-sa-4",
-    "this work is licensed under a creative commons attribution noncommercial 4 0 international license": "cc-by-nc-4",
+# Short statements: one of these openings and the name of a licence.
+OPENINGS = [
+    f"{subject}{verb} under "
+    for subject in ("", *(f"This {x} is " for x in ("project", "work", "software", "program", "library", "package", "file", "code")))
+    for verb in ("licensed", "released", "distributed")
+]
+NAMES = {
+    "mit-notice": ("the MIT License",),
+    "apache-notice": ("the Apache License, Version 2.0", "the Apache License 2.0"),
+    "gpl2-notice": ("the GNU General Public License, version 2", "the GNU General Public License v2.0"),
+    "gpl3-notice": ("the GNU General Public License, version 3", "the GNU General Public License v3.0"),
+    "lgpl2.1-notice": ("the GNU Lesser General Public License, version 2.1", "the GNU Lesser General Public License v2.1"),
+    "lgpl3-notice": ("the GNU Lesser General Public License, version 3", "the GNU Lesser General Public License v3.0"),
+    "agpl3-notice": ("the GNU Affero General Public License, version 3", "the GNU Affero General Public License v3.0"),
+    "bsd2-notice": ("the BSD 2-Clause License",),
+    "bsd3-notice": ("the BSD 3-Clause License",),
+    "isc-notice": ("the ISC License",),
+    "mpl2-notice": ("the Mozilla Public License, version 2.0", "the Mozilla Public License 2.0"),
+    "cc-by-4": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
+    "cc-by-sa-4": ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    "cc-by-nc-4": ("CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"),
+}
+
+# Clauses of the official notices, without the names that each project fills in.
+CLAUSES = {
+    'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), '
+    "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
+    "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions": "mit-grant",
+    "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software": "mit-condition",
+    'Licensed under the Apache License, Version 2.0 (the "License")': "apache-notice",
+    "you may not use this file except in compliance with the License": "apache-condition",
+    "You may obtain a copy of the License at": "apache-copy",
+    "but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE": "gpl-warranty",
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met": "bsd-grant",
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer": "bsd-source",
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+    "in the documentation and/or other materials provided with the distribution": "bsd-binary",
+    "nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission": "bsd-names",
+    "may not be used to endorse or promote products derived from this software without specific prior written permission": "bsd-names",
+    "distribute this software for any purpose with or without fee is hereby granted, "
+    "provided that the above copyright notice and this permission notice appear in all copies": "isc-grant",
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0": "mpl2-notice",
+    "This is free and unencumbered software released into the public domain": "unlicense-notice",
+}
+GNU_LICENCES = (
+    ("gpl2-grant", "General", "2"),
+    ("gpl3-grant", "General", "3"),
+    ("lgpl2-grant", "Library General", "2"),
+    ("lgpl2.1-grant", "Lesser General", "2.1"),
+    ("lgpl3-grant", "Lesser General", "3"),
+    ("agpl3-grant", "Affero General", "3"),
+)
+PUBLISHED = "as published by the Free Software Foundation"
+CLAUSES |= {
+    f"under the terms of the GNU {name} Public License {rest}": found
+    for found, name, version in GNU_LICENCES
+    for rest in (
+        f"{PUBLISHED}, either version {version} of the License",
+        f"{PUBLISHED}, version {version} of the License",
+        f"version {version} {PUBLISHED}",
+    )
 }
 
 # Licence and the sentences that show it, in order. Of the BSD rules the longer one comes first and excludes the shorter.
@@ -48,35 +89,61 @@ RULES = (
     ("Apache-2.0", ("apache-notice",)),
     ("Apache-2.0", ("apache-condition", "apache-copy")),
     ("GPL-3.0", ("gpl3-notice",)),
-    ("GPL-3.0", ("gpl3-grant", "gpl-warranty")),
-    ("GPL-2.0", ("gpl2-grant", "gpl-warranty")),
+    ("GPL-3.0", ("gpl3-grant",)),
+    ("GPL-2.0", ("gpl2-notice",)),
+    ("GPL-2.0", ("gpl2-grant",)),
+    ("LGPL-2.0", ("lgpl2-grant",)),
+    ("LGPL-2.1", ("lgpl2.1-notice",)),
+    ("LGPL-2.1", ("lgpl2.1-grant",)),
+    ("LGPL-3.0", ("lgpl3-notice",)),
+    ("LGPL-3.0", ("lgpl3-grant",)),
+    ("AGPL-3.0", ("agpl3-notice",)),
+    ("AGPL-3.0", ("agpl3-grant",)),
+    ("BSD-3-Clause", ("bsd3-notice",)),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
+    ("BSD-2-Clause", ("bsd2-notice",)),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
+    ("ISC", ("isc-notice",)),
+    ("ISC", ("isc-grant",)),
     ("MPL-2.0", ("mpl2-notice",)),
+    ("Unlicense", ("unlicense-notice",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-4",)),
     ("CC-BY-4.0", ("cc-by-4",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-4",)),
 )
 EXCLUDES = {"BSD-3-Clause": "BSD-2-Clause"}
 
-# A full stop, colon or blank line ends a sentence; a dot inside a version number doesn't.
-SENTENCE_END = r"[.;:!?](?=[\s\"')]|$)|\n\s*\n"
-# Comment marks and line numbers of source files stand between words, so they vanish with other punctuation.
-NOT_IN_WORDS = r"[^a-z0-9]+"
-# Every known sentence holds one of these words, so other texts aren't cut up at all.
-CUE = r"(?i)licen[sc]e|redistribut|permission|copyright|warranty"
+# A full stop or colon ends a sentence; a dot inside a version number doesn't.
+SENTENCE_END = r"[.;:!?](?=[\s\"')]|$)"
+# Comment marks of source files stand between words, so they vanish with other punctuation.
+NOT_IN_WORDS = r"[^a-z0-9\n]+"
+# Every known sentence holds one of these words, so other texts aren't searched at all.
+CUE = r"(?i)licen[sc]e|redistribut|permission|copyright|warranty|CC BY|endorse|without fee|public domain"
+
+
+def _words(sentence: str) -> str:
+    return re.sub(NOT_IN_WORDS, " ", sentence.lower()).strip()
+
+
+STATEMENTS = {_words(opening + name): found for found, names in NAMES.items() for name in names for opening in OPENINGS}
+SENTENCES = STATEMENTS | {_words(clause): found for clause, found in CLAUSES.items()}
+
+
+def _any_of(sentences: list[str]) -> str:
+    """A pattern for the sentences, the longest first, with line breaks between any words."""
+    return "|".join(sorted(sentences, key=len, reverse=True)).replace(" ", r"[ \n]")
+
+
+KNOWN = rf"(?m)^(?:{_any_of(list(STATEMENTS))})$|\b(?:{_any_of([_words(clause) for clause in CLAUSES])})\b"
 
 
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the known sentences of a text, in text order."""
     known = F.create_map(*[F.lit(x) for pair in SENTENCES.items() for x in pair])
-    normal = lambda s: F.trim(F.regexp_replace(F.lower(s), NOT_IN_WORDS, " "))
-    # A notice may run over several lines, or follow a line that lacks its full stop.
-    look_up = lambda s: F.coalesce(
-        F.try_element_at(known, normal(s)), F.try_element_at(known, normal(F.regexp_replace(s, r"(?s)^.*\n", "")))
-    )
-    sentences = F.filter(F.split(text, SENTENCE_END), lambda s: s.rlike(CUE))
-    found = F.filter(F.transform(sentences, look_up), lambda x: x.isNotNull())
+    # One line for each line or sentence, with single spaces between its words.
+    lines = F.regexp_replace(F.regexp_replace(F.lower(text), SENTENCE_END, "\n"), NOT_IN_WORDS, " ")
+    lines = F.trim(F.regexp_replace(lines, r" ?\n[ \n]*", "\n"))
+    found = F.transform(F.regexp_extract_all(lines, F.lit(KNOWN), F.lit(0)), lambda s: F.element_at(known, F.translate(s, "\n", " ")))
     return F.when(text.rlike(CUE), found).otherwise(F.array().cast("array<string>"))
 
 
