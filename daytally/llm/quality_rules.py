@@ -1,9 +1,10 @@
 """Line-first quality rules.
 
-Every line is judged alone. Lines that fail a punctuation, navigation or
-boilerplate rule are taken out, and a document that loses too much of its text
-that way is rejected. Documents of very few words and documents that mostly
-repeat themselves are rejected whatever their lines look like.
+Every line is judged alone, except that menus with one entry per line show only
+as runs of lines. Lines that fail a punctuation, navigation or boilerplate rule
+are taken out, and a document that loses too much of its text that way is
+rejected. Documents of very few words and documents that mostly repeat
+themselves are rejected whatever their lines look like.
 """
 
 from __future__ import annotations
@@ -28,16 +29,24 @@ MIN_KEPT_TEXT = 0.5
 # From the first mark of a word to its end, so each marked word counts once.
 MARKED_WORD = r"(?:[#*$%&<>]{2}|[!?]{2})[^\x20\x09-\x0D]*"
 SEPARATOR = r"(?:^|[\x20\x09])(?:\||»|›|>|•|·|::)(?=[\x20\x09]|$)"
+# Menus may also have one entry per line. An entry is short, holds words only and lacks closing punctuation.
+MENU_LINES = 5
+MAX_ENTRY_CHARS = 40
+ENTRY = r"^\s*[\p{L}\p{M}\p{N}&'’/+()|»›>*•·–,.-]+(?:[\x20\x09]+[\p{L}\p{M}\p{N}&'’/+()|»›>*•·–,.-]+){0,5}(?<![.,])\s*$"
+# Items of a list start with a mark or a number.
+ITEM = r"^\s*(?:[*•·–-]|[0-9]+[.)]?|[a-z][.)])[\x20\x09]"
+# What a line ends with, if it is longer than an entry and closes a sentence.
+CLOSING = r"[.!?…。！？][\"'”’»)]*$"
 # Phrases of site furniture: notices about cookies and scripts, page footers, filler text.
 BOILERPLATE = (
-    r"(?i)\b(?:enable javascript|javascript is (?:disabled|required)|cookie policy|we use cookies|accept all cookies"
-    r"|privacy policy|terms of (?:use|service)|all rights reserved|lorem ipsum|click here|read more|sign up"
-    r"|subscribe to our newsletter|share on (?:facebook|twitter))\b"
+    r"(?i)\b(?:enable javascript|javascript is (?:disabled|required)|cookie (?:policy|settings|preferences)|(?:we use|(?:web)?site uses) cookies"
+    r"|use of cookies|accept (?:all )?cookies|privacy policy|terms of (?:use|service)|terms and conditions"
+    r"|all rights reserved|lorem ipsum|click here|read more|sign up|subscribe to our newsletter|share on (?:facebook|twitter))\b"
 )
 # A word four times in a row is filler too, if such runs hold more than that share of the line.
 STUTTER = r"(?:^|[\x20\x09])([^\x20\x09-\x0D]+)(?:\x20\1){3}(?=[\x20\x09]|$)"
-# Boilerplate phrases condemn short lines only; prose may mention them.
-MAX_BOILERPLATE_WORDS = 25
+# A line fails as boilerplate if it has a phrase for every so many words; prose may mention one now and then.
+WORDS_PER_PHRASE = 25
 
 
 def line_passes(line: Column) -> Column:
@@ -47,10 +56,35 @@ def line_passes(line: Column) -> Column:
     separators = F.regexp_count(line, F.lit(SEPARATOR))
     navigation = (separators < 2) | (separators * WORDS_PER_SEPARATOR < n_words)
     stuttered = F.regexp_count(line, F.lit(STUTTER)) * 4
-    boilerplate = ((n_words > MAX_BOILERPLATE_WORDS) | ~line.rlike(BOILERPLATE)) & (stuttered <= n_words * MAX_MARKED_WORDS)
+    phrases = F.regexp_count(line, F.lit(BOILERPLATE))
+    boilerplate = ((phrases == 0) | (phrases * WORDS_PER_PHRASE < n_words)) & (stuttered <= n_words * MAX_MARKED_WORDS)
     return punctuation & navigation & boilerplate
 
 
+def without_menus(lines: Column) -> Column:
+    """The lines without runs of menu entries.
+
+    Marked items, and entries after a line that ends with a colon, are a list
+    if the text has sentences too; in a text without any they are a menu.
+    """
+    end = lambda line: F.right(F.rtrim(line, F.lit(" \t\r")), F.lit(4))
+    kind = lambda line: (
+        F.when((F.length(line) <= MAX_ENTRY_CHARS) & line.rlike(ENTRY), F.when(line.rlike(ITEM), "i").otherwise("e"))
+        .when(end(line).endswith(":"), ":")
+        .when((F.length(line) > MAX_ENTRY_CHARS) & end(line).rlike(CLOSING), "s")
+        .otherwise("-")
+    )
+    # One letter per line. \G goes on where the last match ended, so a run changes letter by letter.
+    listed = lambda kinds: F.regexp_replace(kinds, r"(?:(?<=:)|(?!^)\G)e", "i")
+    in_run = lambda kinds, entry: F.regexp_replace(kinds, rf"(?:(?={entry}{{{MENU_LINES}}})|(?!^)\G){entry}", "x")
+    menus = lambda kinds: F.when(kinds.contains("s"), in_run(listed(kinds), "e")).otherwise(in_run(kinds, "[ei]"))
+    kept = lambda marks: F.filter(lines, lambda _, i: F.get(marks, i) != "x")
+    return bound(
+        F.array_join(F.transform(lines, kind), ""),
+        lambda kinds: F.when(kinds.rlike(f"[ei]{{{MENU_LINES}}}"), bound(F.split(menus(kinds), ""), kept)).otherwise(lines),
+    )
+
+
 def repeated_words(hashes: Column, size: int = REPEAT_WINDOW) -> Column:
     """Words inside any ``size``-word window that the document holds twice or more.
 
@@ -103,7 +137,7 @@ def judge(docs: DataFrame, text: str = "text") -> DataFrame:
             "base_failed",
             (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEATED_PERCENT),
         )
-        .withColumn("__good", F.filter("__lines", line_passes))
+        .withColumn("__good", bound(F.filter("__lines", line_passes), without_menus))
         .withColumn("clean_text", F.array_join("__good", "\n"))
     )
     enough = F.length(F.regexp_replace("clean_text", SPACE, "")) >= F.col("word_chars") * MIN_KEPT_TEXT
