@@ -24,6 +24,9 @@ HEX = r"[0-9a-f]{16,}"
 MIN_ASSIGNED = 12
 
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
+# Tokens without digits are tested if capitals follow small letters, or if they are long: short words of one case look too
+# much like random letters.
+LETTERS = r"[a-z].*[A-Z]|^(?:[a-z]{32,}|[A-Z]{32,})$"
 # Share of false alarms among the tokens reported for a document.
 FALSE_DISCOVERY_RATE = 0.05
 # A token must not fail the runs or the serial-correlation test at this level.
@@ -107,8 +110,8 @@ def ordinary_probability(token: Column, alphabet: str, excess: float) -> Column:
 def random_spans(text: Column) -> Column:
     """Spans of tokens that look random, by the tests above and false-discovery control."""
     tokens = match_spans(text, TOKEN, "random")
-    # Ordinary long words have no digits; encoded random bytes nearly always have both.
-    mixed = F.filter(tokens, lambda s: s["match"].rlike("[0-9]") & s["match"].rlike("[A-Za-z]"))
+    has_digit = lambda s: s["match"].rlike("[0-9]")
+    tested = F.filter(tokens, lambda s: F.when(has_digit(s), s["match"].rlike("[A-Za-z]")).otherwise(s["match"].rlike(LETTERS)))
 
     def scored(s: Column) -> Column:
         p = F.lit(None).cast("double")
@@ -122,7 +125,11 @@ def random_spans(text: Column) -> Column:
         limit = F.coalesce(F.array_max(ranked), F.lit(-1.0))
         return F.transform(F.filter(F.transform(all_, lambda s: F.struct((s["p"] <= limit).alias("ok"), s.alias("s"))), lambda x: x["ok"]), lambda x: x["s"])
 
-    found = bound(F.transform(mixed, scored), discovered)
+    # Names without digits are common, so they are a family of their own: they must not raise the bar for other tokens.
+    families = lambda all_: F.concat(
+        bound(F.filter(all_, has_digit), discovered), bound(F.filter(all_, lambda s: ~has_digit(s)), discovered)
+    )
+    found = F.array_sort(bound(F.transform(tested, scored), families))
     plain = F.transform(found, lambda s: F.struct(s["start"], s["end"], s["kind"], s["match"]))
     return F.when(text.rlike(TOKEN), plain).otherwise(F.array().cast("array<struct<start:int,end:int,kind:string,match:string>>"))
 
