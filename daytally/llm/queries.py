@@ -13,7 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytally.llm import classifier, decontamination, licences, mixing, quality_rules, repeats, secrets, sharding, simhash, token_files
+from daytally.llm import classifier, decontamination, licences, mixing, page_text, quality_rules, repeats, secrets, sharding
+from daytally.llm import simhash, token_files
 from daytally.llm.text import stored, word_count
 from daytally.sources.tables import table_path
 
@@ -127,3 +128,9 @@ def repeated_passage_report(spark: SparkSession, root: str) -> DataFrame:
     """Bytes of each document that repeat an earlier passage of 100 bytes or more, and a digest of the rest."""
     found = repeats.repeated_passages(spark, _table(spark, root, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def main_text_report(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page in ``pages``, without menus, adverts and other furniture."""
+    pages = _table(spark, root, "pages").select("page_id", "url", "html")
+    return page_text.with_main_text(pages).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
