@@ -103,3 +103,33 @@ def run_activation(
     new_accounts_table.write.mode("overwrite").parquet(f"{out_root}/accounts")
     new_customers.write.mode("overwrite").parquet(f"{out_root}/customers")
     return spark.read.parquet(f"{out_root}/customers")
+
+
+def account_outcomes(accounts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Every account with its ``outcome`` when accounts are repaired.
+
+    ``'no_customer'`` if the customer doesn't exist, ``'kept'`` for a customer's
+    earliest account (the lowest id on ties), and ``'surplus'`` for the others.
+    """
+    first = accounts.groupBy("customer_id").agg(F.min(F.struct("opened_at", "account_id"))["account_id"].alias("first_account"))
+    known = customers.select(F.col("id").alias("customer_id"), F.lit(True).alias("known")).distinct()
+    owners = first.join(known, "customer_id", "left")
+    outcome = (
+        F.when(F.col("known").isNull(), F.lit("no_customer"))
+        .when(F.col("account_id") == F.col("first_account"), F.lit("kept"))
+        .otherwise(F.lit("surplus"))
+    )
+    return accounts.join(owners, "customer_id", "left").select("account_id", "customer_id", "opened_at", outcome.alias("outcome"))
+
+
+def repair_accounts(spark: SparkSession, accounts: DataFrame, customers: DataFrame, out_root: str) -> DataFrame:
+    """Write the repaired accounts to ``out_root/accounts`` and the rest, with the reason, to ``out_root/set_aside``.
+
+    Returns all accounts with their outcome. A second run on the repaired table
+    keeps every row.
+    """
+    account_outcomes(accounts, customers).write.parquet(f"{out_root}/outcomes")
+    judged = spark.read.parquet(f"{out_root}/outcomes")
+    judged.where("outcome = 'kept'").drop("outcome").write.parquet(f"{out_root}/accounts")
+    judged.where("outcome != 'kept'").withColumnRenamed("outcome", "reason").write.parquet(f"{out_root}/set_aside")
+    return judged

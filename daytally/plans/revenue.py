@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -136,3 +136,26 @@ def revenue_month_summary(revenue: DataFrame, report_date: dt.date | str = dt.da
         (cur - prev).cast(REVENUE).alias("delta"),
         percent_change(cur, prev).alias("percent_change"),
     )
+
+
+def _median(values: Column, scale: int) -> Column:
+    """The middle of an array of decimals, or the mean of the two middle ones; ``scale`` has room for a half."""
+    ordered, n = F.array_sort(values), F.size(values)
+    middle = F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))
+    return (middle * F.expr("0.5BD")).cast(T.DecimalType(38, scale))
+
+
+def unusual_days(spark: SparkSession, revenue: DataFrame, year: int = 2024, times: int = 5) -> DataFrame:
+    """``day, revenue, baseline, deviation``: days far from what their weekday usually brings.
+
+    The baseline is the median revenue of the year's days of that weekday, and the
+    deviation the median distance from it, so a few campaigns or outages move
+    neither. A day is unusual if it is more than ``times`` deviations off. Only
+    one row per day of the year is compared.
+    """
+    weekday = Window.partitionBy(F.dayofweek("day"))
+    baseline = _median(F.collect_list("revenue").over(weekday), 3)
+    off = F.abs(F.col("revenue") - F.col("baseline"))
+    days = daily_revenue(spark, revenue, year).withColumn("baseline", baseline).withColumn("off", off.cast(T.DecimalType(38, 3)))
+    judged = days.withColumn("deviation", _median(F.collect_list("off").over(weekday), 4))
+    return judged.where(F.col("off") > F.col("deviation") * times).select("day", "revenue", "baseline", "deviation")

@@ -16,13 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.operators.events import CANCELLED, CHANGED, REGISTERED
-from daytally.plans import activation, channels, controls, employee_files, employees, event_reports, jobs, retention
-from daytally.plans import revenue, rollups, service_revenue, subscribers
+from daytally.plans import activation, attribution, channels, controls, employee_files, event_reports, jobs
+from daytally.plans import employee_history as history
+from daytally.plans import employees
+from daytally.plans import name_matches, payers, periods, retention, revenue, rollups, service_revenue, subscribers, usage
 from daytally.plans.subscribers import DEFAULT_REPORT_DATE
 from daytally.schemas import CRM_CUSTOMERS, EMPLOYEES
 from daytally.session import job_folder, run_folder
 from daytally.sources.csv import read_csv
-from daytally.sources.sinks import export_table
+from daytally.sources.sinks import export_table, replace_table
 from daytally.sources.tables import read_table
 
 Date = dt.date | str
@@ -105,6 +107,10 @@ def channel_comparison_reference_zero(spark: SparkSession, root: str) -> DataFra
     )
 
 
+def unusual_revenue_days(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
+    return revenue.unusual_days(spark, read_table(spark, root, "revenue_vas"), year)
+
+
 # Event log: cleaning, rollups and the reports computed from events.
 
 
@@ -227,6 +233,32 @@ def subscriber_retention(spark: SparkSession, root: str, last_month: Date = rete
     return retention.subscriber_retention(_events(spark, root), last_month)
 
 
+def revenue_by_winning_channel(spark: SparkSession, root: str) -> DataFrame:
+    return attribution.revenue_by_winning_channel(_events(spark, root))
+
+
+def service_peak_subscribers(spark: SparkSession, root: str) -> DataFrame:
+    """Store the subscription periods, then find each service's peak from them."""
+    path = f"{run_folder(spark, 'subscription_periods')}/periods"
+    replace_table(periods.subscription_periods(_events(spark, root)), path)
+    return periods.peak_subscribers(spark.read.parquet(path))
+
+
+def distinct_payers_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Store one summary of payers per day, then answer days, months and years from these."""
+    path = f"{run_folder(spark, 'daily_payers')}/payers"
+    replace_table(payers.daily_payers(_events(spark, root)), path)
+    return payers.payers_by_period(spark.read.parquet(path))
+
+
+def registration_totals(spark: SparkSession, root: str) -> DataFrame:
+    return usage.registration_totals(_events(spark, root))
+
+
+def services_held_together(spark: SparkSession, root: str, report_date: Date = DEFAULT_REPORT_DATE) -> DataFrame:
+    return usage.services_held_together(_events(spark, root), report_date)
+
+
 def service_revenue_listing(spark: SparkSession, root: str) -> DataFrame:
     return service_revenue.service_revenue_listing(read_table(spark, root, "service_revenue_daily_data_export"))
 
@@ -249,6 +281,17 @@ def unreported_facts(spark: SparkSession, root: str, report_date: Date = DEFAULT
     )
 
 
+def catalogue_name_matches(spark: SparkSession, root: str) -> DataFrame:
+    named = lambda kind, column: F.struct(F.lit(kind).alias("kind"), F.col(column).alias("name"))
+    facts = _events(spark, root).select(F.inline(F.array(named("service", "service_name"), named("channel", "channel"))))
+    for _, table in subscribers.SHEETS:
+        facts = facts.unionByName(read_table(spark, root, table).select(named("service", "service_name").alias("n")).select("n.*"))
+    facts = facts.unionByName(read_table(spark, root, "channel_report_by_day").select(named("channel", "channel").alias("n")).select("n.*"))
+    services = read_table(spark, root, "vas_services").select(F.lit("service").alias("kind"), F.col("service_name").alias("name"))
+    sales = read_table(spark, root, "vas_channels").select(F.lit("channel").alias("kind"), F.col("channel").alias("name"))
+    return name_matches.catalogue_matches(facts, services.unionByName(sales))
+
+
 # Table upkeep: activation and the employee CSV load.
 
 
@@ -264,6 +307,11 @@ def duplicate_accounts(spark: SparkSession, root: str) -> DataFrame:
     return activation.duplicate_accounts(read_table(spark, root, "accounts"))
 
 
+def account_repair(spark: SparkSession, root: str) -> DataFrame:
+    accounts, customers = read_table(spark, root, "accounts"), read_table(spark, root, "crm_customers")
+    return activation.repair_accounts(spark, accounts, customers, run_folder(spark, "account_repair"))
+
+
 def customer_activation(spark: SparkSession, root: str) -> DataFrame:
     return activation.run_activation(
         spark,
@@ -303,3 +351,8 @@ def employee_table_key_check(spark: SparkSession, root: str) -> DataFrame:
 def employee_file_staging(spark: SparkSession, root: str) -> DataFrame:
     files = read_table(spark, root, "employee_files")
     return employee_files.stage_files(spark, files, job_folder(spark, "employee_file_staging", root))
+
+
+def employee_history(spark: SparkSession, root: str) -> DataFrame:
+    stored = history.opening_history(read_table(spark, root, "employees"))
+    return history.load_history(spark, stored, read_table(spark, root, "employee_files"), run_folder(spark, "employee_history"))

@@ -31,6 +31,12 @@ ODD_NAMES = [
     "employee_batch_validation",
     "employee_key_violations",
     "employee_csv_load",
+    "revenue_by_winning_channel",
+    "service_peak_subscribers",
+    "registration_totals",
+    "services_held_together",
+    "unusual_revenue_days",
+    "account_repair",
 ]
 
 
