@@ -31,10 +31,14 @@ END_ID = 1
 SEGMENT_TOKENS = 1 << 20
 MAGIC = b"PFR1"
 
-# Most words repeat, so their ids are remembered; a worker remembers at most this many.
-REMEMBERED_WORDS = 1_000_000
-# A stop or comma after an ASCII letter or digit is a token of its own, so the word before it can be looked up alone.
-LAST_STOP = regex.compile(rb"(?<=[A-Za-z0-9])([.,]+)(?=[ \n]|$)")
+# Most words repeat, so their ids are remembered. A worker remembers up to this many words, and as
+# many older ones; those it doesn't meet again are forgotten.
+REMEMBERED_WORDS = 500_000
+# Marks at the end of a word, after an ASCII letter or digit, are coded apart from it, so the word can be looked up alone.
+# Special tokens hold < | >, so words with these stay whole.
+LAST_MARKS = regex.compile(rb"(?<=[A-Za-z0-9])([!-/:;=?@\[-`{}~]++)(?=[ \n]|$)")
+
+WORD_END = "</w>"
 
 SEGMENT = "part int, before long, doc_ids array<long>, ends array<long>, tokens long, data binary"
 
@@ -99,32 +103,67 @@ def unpack(data: bytes, first: int = 0, last: int | None = None) -> np.ndarray:
     return ids[first - a * BLOCK : last - a * BLOCK]
 
 
+class WordIds:
+    """The ids of words, remembered from one call to the next."""
+
+    def __init__(self, path: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        # Tokens that end a word say so in the vocabulary.
+        self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
+        self.recent: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+
+    def of(self, words: set[bytes]) -> dict[bytes, bytes]:
+        """The ids of these words, among others."""
+        new = words.difference(self.recent)
+        if len(self.recent) + len(new) > REMEMBERED_WORDS:
+            self.older, self.recent, new = self.recent, {}, words
+        again = new.intersection(self.older)
+        self.recent.update((w, self.older[w]) for w in again)
+        self.recent.update(self.encode(list(new - again)))
+        return self.recent
+
+    def encode(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """The ids of each word, from calls that code many words at a time.
+
+        A word of letters alone has one last token, which shows where it stops.
+        Other words get a NUL word after each. What neither tells apart is coded
+        word by word.
+        """
+        texts = {w: w.decode() for w in words}
+        letters, others = [], []
+        for w, text in texts.items():
+            if text.isalpha():
+                letters.append(w)
+            elif "\0" not in text and "<" not in text:
+                others.append(w)
+        coded: dict[bytes, bytes] = {}
+        mark = self.tokenizer.encode("\0", add_special_tokens=False).ids
+        for group, gap in ((letters, " "), (others, " \0 ")):
+            for start in range(0, len(group), 2000):
+                chosen = group[start : start + 2000]
+                text = "".join(texts[w] + gap for w in chosen)
+                ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+                last = self.ends_word[ids] if group is letters else ids == mark[-1]
+                stops = np.flatnonzero(last)
+                if len(stops) == len(chosen) and len(mark) == 1:
+                    starts = [0, *(4 * stops[:-1] + 4).tolist()]
+                    raw, stops = ids.tobytes(), (4 * stops + 4 * (group is letters)).tolist()
+                    coded.update((w, raw[a:b]) for w, a, b in zip(chosen, starts, stops))
+        rest = [w for w in words if w not in coded]
+        for w, e in zip(rest, self.tokenizer.encode_batch_fast([texts[w] for w in rest], add_special_tokens=False)):
+            coded[w] = np.array(e.ids, "<u4").tobytes()
+        return coded
+
+
 @lru_cache(maxsize=2)
-def _tokenizer(path: str):
-    """The tokenizer of a file and the words whose ids this worker remembers."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_file(path), {}
-
-
-def _encode_words(tokenizer, words: list[bytes]) -> list[bytes]:
-    """The ids of each word. One call codes many words, with a NUL word between them to tell them apart."""
-    mark = tokenizer.encode("\0", add_special_tokens=False).ids
-    plain = [w for w in words if b"\0" not in w and b"<" not in w]
-    coded: dict[bytes, bytes] = {}
-    for start in range(0, len(plain), 2000):
-        chosen = plain[start : start + 2000]
-        text = "".join(w.decode() + " \0 " for w in chosen)
-        ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-        ends = np.flatnonzero(ids == mark[-1])
-        if len(mark) == 1 and len(ends) == len(chosen):
-            raw, starts = ids.tobytes(), [0, *(ends[:-1] + 1).tolist()]
-            coded.update((w, raw[4 * a : 4 * b]) for w, a, b in zip(chosen, starts, ends.tolist()))
-    others = [w for w in words if w not in coded]
-    for w, e in zip(others, tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)):
-        coded[w] = np.array(e.ids, "<u4").tobytes()
-    return [coded[w] for w in words]
+def _words_of(path: str) -> WordIds:
+    return WordIds(path)
 
 
 def encode_texts(texts: list[str | None], tokenizer_path: str) -> list[bytes]:
@@ -134,17 +173,9 @@ def encode_texts(texts: list[str | None], tokenizer_path: str) -> list[bytes]:
     as vocabularies with word-end marks do. Then a text's ids are those of its
     words, one after the other.
     """
-    tokenizer, known = _tokenizer(tokenizer_path)
-    split = [LAST_STOP.sub(rb" \1", (t or "").encode()).split() for t in texts]
-    coded = [list(map(known.get, words)) for words in split]
-    new = list({w for words, ids in zip(split, coded) if None in ids for w, x in zip(words, ids) if x is None})
-    fresh = dict(zip(new, _encode_words(tokenizer, new)))
-    if len(known) + len(fresh) <= REMEMBERED_WORDS:
-        known.update(fresh)
-    return [
-        b"".join([fresh[w] if x is None else x for w, x in zip(words, ids)] if None in ids else ids)
-        for words, ids in zip(split, coded)
-    ]
+    split = [LAST_MARKS.sub(rb" \1", (t or "").encode()).split() for t in texts]
+    ids = _words_of(tokenizer_path).of(set().union(*split))
+    return [b"".join(map(ids.__getitem__, words)) for words in split]
 
 
 def _segments(batches: Iterator[pa.RecordBatch], tokenizer_path: str, end_id: int) -> Iterator[pa.RecordBatch]:
