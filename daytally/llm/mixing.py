@@ -1,15 +1,19 @@
 """Mixing of sources to target weights by systematic sampling.
 
 The documents of a source stand in a line, each as long as its expected number
-of copies. One random offset places a comb with teeth at distance 1 over the
+of copies. A random offset places a comb with teeth at distance 1 over the
 line, and a document is taken once for each tooth that it meets. The number
 taken is thus right to within one copy for any stretch of the line, and since
 the line is ordered by size, so is the number of words.
+
+In a small source one large document may still decide. So each source tries some
+offsets, and other orders of its line besides, and keeps the try whose words come
+nearest to its target.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daytally.llm.text import stored
@@ -17,6 +21,9 @@ from daytally.llm.text import stored
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_COPIES = 3
 SEED = 20240301
+# Steps along the line of a source, one for each try. A step that shares no factor with the number
+# of documents visits each once; where it does share one, the line keeps its order.
+STEPS = (1, *[n for n in range(3, 310) if all(n % d for d in range(2, n))])
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: float = MAX_COPIES) -> DataFrame:
@@ -72,17 +79,28 @@ def mix(
     part = F.shiftright("__at", 33)
     pieces = line.groupBy("source", part.alias("part")).agg(F.count("*").alias("n"), F.min("__at").alias("first"))
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    pieces = pieces.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    pieces = pieces.withColumns({"before": F.coalesce(F.sum("n").over(earlier), F.lit(0)), "length": F.sum("n").over(Window.partitionBy("source"))})
     targets = source_targets(line, weights, most)
     plan = pieces.join(targets, pieces["source"].eqNullSafe(targets["source"])).select(
-        pieces["source"].alias("__source"), F.col("part").alias("__part"), "first", "before", "source_size", "target"
+        pieces["source"].alias("__source"), F.col("part").alias("__part"), "first", "before", "length", "source_size", "target"
     )
     placed = line.join(plan, line["source"].eqNullSafe(F.col("__source")) & (part == F.col("__part")))
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rank = F.col("before") + F.col("__at") - F.col("first")
-    offset = F.pmod(F.xxhash64(F.lit(seed), F.col("source")), F.lit(1 << 20)) / float(1 << 20)
-    copies = F.floor(offset + (rank + 1) * expected) - F.floor(offset + rank * expected)
-    return placed.select(*docs.columns, F.col("source_size").cast("long").alias("source_size"), "target", copies.cast("int").alias("copies"))
+
+    def copies(offset: Column, step: Column) -> Column:
+        place = rank * F.when(F.col("length") % step == 0, F.lit(1)).otherwise(step) % F.col("length")
+        return F.floor(offset + (place + 1) * expected) - F.floor(offset + place * expected)
+
+    offsets = [F.pmod(F.xxhash64(F.lit(seed + k), "__source"), F.lit(1 << 20)) / float(1 << 20) for k in range(len(STEPS))]
+    words = [F.sum(copies(offset, F.lit(step)) * F.col("size")).alias(f"words_{step}") for offset, step in zip(offsets, STEPS)]
+    # The least distance from the target wins, and the smaller step on ties.
+    tries = [F.struct(F.abs(F.col(f"words_{step}") - F.col("target")), F.lit(step).alias("step"), offset.alias("offset")) for offset, step in zip(offsets, STEPS)]
+    chosen = placed.groupBy("__source", "target").agg(*words).select(F.col("__source").alias("__of"), F.array_min(F.array(*tries)).alias("__try"))
+    plan = plan.join(chosen, F.col("__source").eqNullSafe(F.col("__of")))
+    placed = line.join(plan, line["source"].eqNullSafe(F.col("__source")) & (part == F.col("__part")))
+    taken_copies = copies(F.col("__try.offset"), F.col("__try.step")).cast("int").alias("copies")
+    return placed.select(*[line[c] for c in docs.columns], F.col("source_size").cast("long").alias("source_size"), "target", taken_copies)
 
 
 def taken(mixed: DataFrame) -> DataFrame:

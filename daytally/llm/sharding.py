@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 N_SHARDS = 24
 # Sampled keys for each range; the ranges then differ in size by about a seventh.
 SAMPLES_PER_RANGE = 50
+# Ranges hold about this many bytes at most, so that one fits a task at any size of the input.
+RANGE_BYTES = 128 << 20
 # Bytes that a record takes beside its text.
 RECORD_BYTES = 8
 
@@ -33,14 +35,16 @@ def order_key(doc_id: Column, text: Column) -> Column:
     return upper.bitwiseOR(F.xxhash64(doc_id).bitwiseAND(F.lit((1 << 32) - 1)))
 
 
-def sampled_splitters(keyed: DataFrame, ranges: int) -> list[int]:
+def sampled_splitters(keyed: DataFrame, ranges: int, total: int) -> list[int]:
     """Quantile boundaries of a sample in which a key's chance is in proportion to its size.
 
-    The ``ranges * SAMPLES_PER_RANGE`` rows of least -ln(u) / size form such a
-    sample, with u a hash of the row. Only they reach the driver.
+    Rows whose -ln(u) / size stays below a limit form such a sample, with u a
+    hash of the row. Over ``total`` bytes the limit leaves about
+    ``ranges * SAMPLES_PER_RANGE`` rows, however many tasks there are. Only they
+    reach the driver.
     """
     u = (F.pmod(F.xxhash64("__key", F.lit(7)), F.lit(1 << 40)) + 1) / float(1 << 40)
-    sample = keyed.select("__key", (-F.log(u) / F.col("size")).alias("rank")).orderBy("rank", "__key").limit(ranges * SAMPLES_PER_RANGE)
+    sample = keyed.where(-F.log(u) / F.col("size") <= ranges * SAMPLES_PER_RANGE / max(total, 1)).select("__key")
     keys = sorted(row[0] for row in sample.collect())
     return sorted({keys[i * len(keys) // ranges] for i in range(1, ranges)}) if keys else []
 
@@ -56,8 +60,9 @@ def shard(spark: SparkSession, docs: DataFrame, n_shards: int = N_SHARDS) -> Dat
     """
     docs = docs.drop("size", "shard", "slot")
     docs = docs.withColumns({"size": record_size(F.col("text")), "__key": order_key(F.col("doc_id"), F.col("text"))})
-    ranges = max(n_shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    splitters = np.array(sampled_splitters(docs, ranges), dtype=np.int64)
+    held = docs.agg(F.sum("size")).first()[0] or 0
+    ranges = max(n_shards, int(spark.conf.get("spark.sql.shuffle.partitions")), -(-held // RANGE_BYTES))
+    splitters = np.array(sampled_splitters(docs, ranges, held), dtype=np.int64)
 
     @F.arrow_udf("int")
     def range_of(key: pa.Array) -> pa.Array:
