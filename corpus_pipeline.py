@@ -8,7 +8,7 @@ the work of the stage at hand.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.llm import classifier, decontamination, mixing, sharding, simhash
@@ -17,31 +17,39 @@ from daytally.llm.text import stored, word_count
 from daytally.sources.tables import table_path
 
 
+# Stages that add columns work on whole documents held in this one, so that no column of theirs is touched.
+HELD = "__document"
+
+
+def held(docs: DataFrame) -> Column:
+    return F.struct(*docs.columns).alias(HELD)
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose quality score reaches the threshold."""
+    """Documents whose quality score reaches the threshold. NULL texts are scored as empty ones."""
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
-    scored = classifier.with_scores(docs, classifier.fit(docs, training_labels(labels)))
-    return scored.where(F.col("score") >= classifier.THRESHOLD).select(docs.columns)
+    scored = classifier.with_scores(docs.select("text", held(docs)), classifier.fit(docs, training_labels(labels)))
+    return scored.where(F.col("score") >= classifier.THRESHOLD).select(f"{HELD}.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates. Documents without words are such a group."""
     return simhash.one_of_each(spark, docs)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark item."""
+    """Documents that hold no passage of a benchmark item. NULL and empty texts stay."""
     return decontamination.remove_contaminated(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The sources in their target proportions; a document may be taken up to three times."""
-    sized = docs.withColumn("size", word_count(F.col("text")))
-    return mixing.taken(mixing.mix(spark, sized)).select(docs.columns)
+    """The sources in their target proportions; a document may be taken up to three times. NULL is a source too."""
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), held(docs))
+    return mixing.taken(mixing.mix(spark, sized)).select(f"{HELD}.*")
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document with its shard and its place there."""
+    """Every document with its shard and its place there; earlier columns ``size``, ``shard`` and ``slot`` are replaced."""
     return sharding.shard(spark, docs)
 
 

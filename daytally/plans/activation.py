@@ -56,8 +56,11 @@ def new_accounts(customers: DataFrame, accounts: DataFrame, opened_at: dt.dateti
     Only two scalars (the largest account id and the smallest customer id)
     come back to the driver.
     """
-    to_open = open_accounts(customers, accounts)
-    top = accounts.agg(F.max("account_id")).first()[0]
+    return numbered_accounts(open_accounts(customers, accounts), accounts.agg(F.max("account_id")).first()[0], opened_at)
+
+
+def numbered_accounts(to_open: DataFrame, top: int | None, opened_at: dt.datetime) -> DataFrame:
+    """Account rows for the customers of ``to_open``, with ids above ``top``."""
     low = to_open.agg(F.min("customer_id")).first()[0]
     if low is None:
         return to_open.select(

@@ -12,7 +12,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytally.plans.employees import accepted_lines, batch_validation
+from daytally.plans.employees import accepted_lines, apply_files, batch_validation
+from daytally.sources.csv import batch_of_name
 from daytally.schemas import EMPLOYEE_CSV_TEXT
 
 FIELDS = EMPLOYEE_CSV_TEXT.fieldNames()
@@ -52,7 +53,7 @@ def file_lines(files: DataFrame) -> DataFrame:
 
     ``broken`` says why a record can't be read: 'open_quote' (one row for the whole file) or 'field_count'.
     """
-    records = F.udf(csv_records, "array<array<string>>", useArrow=False)(F.col("content"))
+    records = F.udf(csv_records, "array<array<string>>", useArrow=True)(F.col("content"))
     parsed = files.select(F.col("file_id").alias("batch_id"), records.alias("records"))
     lines = parsed.select("batch_id", F.col("records").isNull().alias("open"), F.posexplode_outer("records").alias("line_no", "record"))
     broken = F.when(F.col("open"), "open_quote").when(F.size("record") != len(FIELDS), "field_count")
@@ -80,3 +81,22 @@ def stage_files(spark: SparkSession, files: DataFrame, out_root: str) -> DataFra
     staged = accepted_lines(readable, checks).withColumnRenamed("batch_id", "file_id")
     staged.write.mode("overwrite").parquet(f"{out_root}/staging")
     return spark.read.parquet(f"{out_root}/staging")
+
+
+def read_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """``file_id, content`` of CSV files, one row and one task's work per file.
+
+    ``file_id`` comes from the file's name, so that dated or numbered files keep their order.
+    """
+    whole = spark.read.text(paths, wholetext=True)
+    return whole.select(batch_of_name(F.col("_metadata.file_name")).alias("file_id"), F.col("value").alias("content"))
+
+
+def load_files(spark: SparkSession, employees: DataFrame, paths: str | list[str], out_root: str) -> DataFrame:
+    """Apply CSV files to the employee table in order of their names; return the new snapshot, ``out_root/employees``.
+
+    A broken file, such as one with a short line, rejects itself alone and is listed under ``out_root/rejected``.
+    """
+    staged = stage_files(spark, read_files(spark, paths), out_root).withColumnRenamed("file_id", "batch_id")
+    apply_files(employees, staged).write.mode("overwrite").parquet(f"{out_root}/employees")
+    return spark.read.parquet(f"{out_root}/employees")

@@ -81,6 +81,11 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
+def batch_of_name(name: Column) -> Column:
+    """A file's batch id: all digits of its name, or a checksum of a name without any or with too many."""
+    return F.coalesce(F.regexp_replace(name, "[^0-9]", "").try_cast("bigint"), F.crc32(name.cast("binary")))
+
+
 def read_feed_files(
     spark: SparkSession,
     path: str | list[str],
@@ -88,20 +93,12 @@ def read_feed_files(
 ) -> DataFrame:
     """Read employee CSV files as text fields, one feed row per data line.
 
-    ``batch_id`` is made of all digits in a file's name, so dated names stay
-    apart and in order; a name without digits, or with too many, gives a
-    checksum of the name. ``batch_of_file`` may map a file name column to other
-    batch ids. Line numbers are
-    not kept by Spark's CSV reader, so ``line_no`` is NULL here.
+    ``batch_id`` is that of ``batch_of_name`` unless ``batch_of_file`` maps a
+    file name column to other ids. Line numbers are not kept by Spark's CSV
+    reader, so ``line_no`` is NULL here.
     """
     raw = read_csv(spark, path, EMPLOYEE_CSV_TEXT).withColumn("_file", F.col("_metadata.file_name"))
-    batch = (
-        batch_of_file(F.col("_file"))
-        if batch_of_file is not None
-        else F.coalesce(
-            F.regexp_replace("_file", "[^0-9]", "").try_cast("bigint"), F.crc32(F.col("_file").cast("binary"))
-        )
-    )
+    batch = (batch_of_file or batch_of_name)(F.col("_file"))
     return raw.select(
         batch.alias("batch_id"),
         F.lit(None).cast("bigint").alias("line_no"),
