@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daytally.llm.text import lower_ascii, window_hashes, word_count, words
+from daytally.llm.text import bound, lower_ascii, window_hashes, word_count, words
 
 # Digits, ASCII letters and everything beyond ASCII make words; text is lower-cased first.
 GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -20,6 +20,16 @@ WINDOW = 10
 # An executor holds at most so many n-grams at once (about 150 bytes each). Larger sets
 # are looked up in several blocks of this size, with a scan of the documents for each.
 GRAMS_PER_BLOCK = 1_000_000
+# Documents are scanned in runs of so many windows: each window's row carries the words of its run, not of the document.
+WINDOWS_PER_RUN = 128
+
+
+def word_runs(text: Column, length: int) -> Column:
+    """The words of a text cut into runs, so that each window of ``length`` words lies whole in exactly one."""
+    run = lambda w, i: F.slice(w, i * WINDOWS_PER_RUN + 1, WINDOWS_PER_RUN + length - 1)
+    last = lambda w: F.floor(F.size(w) / WINDOWS_PER_RUN).cast("int")
+    return bound(words(lower_ascii(text), GAP), lambda w: F.transform(F.sequence(F.lit(0), last(w)), lambda i: run(w, i)))
+
 
 def item_grams(items: DataFrame, size: int = WINDOW) -> DataFrame:
     """The windows of every test item; an item shorter than a window is one gram of its own length."""
@@ -46,16 +56,18 @@ def find_passages(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> Data
     grams = item_grams(items, size)
     counted = {row["length"]: row["n"] for row in grams.groupBy("length").agg(F.count("*").alias("n")).collect()}
     blocks = -(-sum(counted.values()) // GRAMS_PER_BLOCK)
-    scanned = docs.select(
-        F.col("doc_id"), F.xxhash64("text").alias("text_hash"), words(lower_ascii(F.col("text")), GAP).alias("w")
-    ).withColumn("h", F.transform("w", lambda w: F.xxhash64(w)))
     found = []
     for length in sorted(counted):
-        windows = scanned.select("doc_id", "text_hash", "w", F.posexplode(window_hashes(F.col("h"), length)).alias("at", "hash"))
+        # The text is hashed before its runs are dealt out, so once only.
+        cut = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), word_runs(F.col("text"), length).alias("runs"))
+        runs = cut.select("doc_id", "text_hash", F.posexplode("runs").alias("run", "w"))
+        hashes = window_hashes(F.transform("w", lambda w: F.xxhash64(w)), length)
+        windows = runs.select("doc_id", "text_hash", "run", "w", F.posexplode(hashes).alias("place", "hash"))
+        at = (F.col("run") * WINDOWS_PER_RUN + F.col("place")).alias("at")
         for block in range(blocks):
             held = grams.where((F.col("length") == length) & (F.pmod("hash", F.lit(blocks)) == block))
-            same = F.concat_ws(" ", F.slice("w", F.col("at") + 1, F.lit(length))) == F.col("gram")
-            found.append(windows.join(F.broadcast(held), "hash").where(same).select("doc_id", "text_hash", "at", "length", "item_id"))
+            same = F.concat_ws(" ", F.slice("w", F.col("place") + 1, F.lit(length))) == F.col("gram")
+            found.append(windows.join(F.broadcast(held), "hash").where(same).select("doc_id", "text_hash", at, "length", "item_id"))
     if not found:
         return docs.sparkSession.createDataFrame([], "doc_id bigint, text_hash bigint, at int, length int, item_id bigint")
     return reduce(DataFrame.unionByName, found)
