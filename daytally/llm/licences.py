@@ -19,28 +19,36 @@ from pyspark.sql import functions as F
 
 from daytally.llm.text import whole
 
-# Short statements: one of these openings and the name of a licence.
-OPENINGS = [
-    f"{subject}{verb} under "
-    for subject in ("", *(f"This {x} is " for x in ("project", "work", "software", "program", "library", "package", "file", "code")))
-    for verb in ("licensed", "released", "distributed")
-]
+# Short statements: an opening, the name of a licence and perhaps a pointer to its file, as patterns over plain words.
+OPENING = (
+    r"(?:this (?:project|work|software|program|library|package|module|file|code) is )?"
+    r"(?:licensed|released|distributed|available) under (?:the terms of )?(?:the |an? )?"
+)
+POINTER = r"(?: see (?:the )?(?:(?:licen[sc]e|copying|md|txt|file) ?){1,8}(?:for (?:more |full )?(?:details|information))?)?"
 NAMES = {
-    "mit-notice": ("the MIT License",),
-    "apache-notice": ("the Apache License, Version 2.0", "the Apache License 2.0"),
-    "gpl2-notice": ("the GNU General Public License, version 2", "the GNU General Public License v2.0"),
-    "gpl3-notice": ("the GNU General Public License, version 3", "the GNU General Public License v3.0"),
-    "lgpl2.1-notice": ("the GNU Lesser General Public License, version 2.1", "the GNU Lesser General Public License v2.1"),
-    "lgpl3-notice": ("the GNU Lesser General Public License, version 3", "the GNU Lesser General Public License v3.0"),
-    "agpl3-notice": ("the GNU Affero General Public License, version 3", "the GNU Affero General Public License v3.0"),
-    "bsd2-notice": ("the BSD 2-Clause License",),
-    "bsd3-notice": ("the BSD 3-Clause License",),
-    "isc-notice": ("the ISC License",),
-    "mpl2-notice": ("the Mozilla Public License, version 2.0", "the Mozilla Public License 2.0"),
-    "cc-by-4": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
-    "cc-by-sa-4": ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    "cc-by-nc-4": ("CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    "mit-notice": ("MIT License", "MIT"),
+    "apache-notice": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache 2.0"),
+    "bsd2-notice": ("BSD 2-Clause License", "2-Clause BSD License"),
+    "bsd3-notice": ("BSD 3-Clause License", "3-Clause BSD License"),
+    "isc-notice": ("ISC License",),
+    "mpl2-notice": ("Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL 2.0"),
+    "boost-notice": ("Boost Software License, Version 1.0", "Boost Software License 1.0"),
+    "zlib-notice": ("zlib License",),
+    "cc-by-4": ("CC BY 4.0", "Creative Commons Attribution 4.0 International License"),
+    "cc-by-sa-4": ("CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
+    "cc-by-nc-4": ("CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
 }
+GNU_NAMES = (
+    ("gpl2-notice", "General", "GPL", "2", "2.0"),
+    ("gpl3-notice", "General", "GPL", "3", "3.0"),
+    ("lgpl2.1-notice", "Lesser General", "LGPL", "2.1", "2.1"),
+    ("lgpl3-notice", "Lesser General", "LGPL", "3", "3.0"),
+    ("agpl3-notice", "Affero General", "AGPL", "3", "3.0"),
+)
+for found, name, short, version, full in GNU_NAMES:
+    spelled = [f"{x}{v}" for x in (f"GNU {name} Public License, version ", f"GNU {name} Public License v") for v in (version, full)]
+    brief = [f"{gnu}{short}{v}{x}" for gnu in ("", "GNU ") for v in ("v", " v", " ", " version ") for x in (version, full)]
+    NAMES[found] = (*spelled, *brief, *(f"{x} License" for x in brief))
 
 # Clauses of the official notices, without the names that each project fills in.
 CLAUSES = {
@@ -62,6 +70,10 @@ CLAUSES = {
     "provided that the above copyright notice and this permission notice appear in all copies": "isc-grant",
     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0": "mpl2-notice",
     "This is free and unencumbered software released into the public domain": "unlicense-notice",
+    "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software "
+    "and accompanying documentation covered by this license": "boost-grant",
+    "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+    "and to alter it and redistribute it freely, subject to the following restrictions": "zlib-grant",
 }
 GNU_LICENCES = (
     ("gpl2-grant", "General", "2"),
@@ -107,10 +119,19 @@ RULES = (
     ("ISC", ("isc-grant",)),
     ("MPL-2.0", ("mpl2-notice",)),
     ("Unlicense", ("unlicense-notice",)),
+    ("BSL-1.0", ("boost-notice",)),
+    ("BSL-1.0", ("boost-grant",)),
+    ("Zlib", ("zlib-notice",)),
+    ("Zlib", ("zlib-grant",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-4",)),
     ("CC-BY-4.0", ("cc-by-4",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-4",)),
 )
+# Tags of source files name a licence by the same identifiers as the rules, or several in an expression.
+TAG = r"SPDX-License-Identifier:[ \t]*([A-Za-z0-9.+() \t-]+)"
+TAG_VARIANT = r"(?:-only|-or-later|\+)$"
+TAGS = {name: f"{name.lower()}-tag" for name, _ in RULES}
+RULES += tuple((name, (tag,)) for name, tag in TAGS.items())
 EXCLUDES = {"BSD-3-Clause": "BSD-2-Clause"}
 
 # A full stop or colon ends a sentence; a dot inside a version number doesn't.
@@ -118,33 +139,46 @@ SENTENCE_END = r"[.;:!?](?=[\s\"')]|$)"
 # Comment marks of source files stand between words, so they vanish with other punctuation.
 NOT_IN_WORDS = r"[^a-z0-9\n]+"
 # Every known sentence holds one of these words, so other texts aren't searched at all.
-CUE = r"(?i)licen[sc]e|redistribut|permission|copyright|warranty|CC BY|endorse|without fee|public domain"
+CUE = r"(?i)licen[sc]e|redistribut|permission|copyright|warranty|CC BY|endorse|without fee|public domain|(?:released|distributed|available)\s+under"
 
 
 def _words(sentence: str) -> str:
     return re.sub(NOT_IN_WORDS, " ", sentence.lower()).strip()
 
 
-STATEMENTS = {_words(opening + name): found for found, names in NAMES.items() for name in names for opening in OPENINGS}
-SENTENCES = STATEMENTS | {_words(clause): found for clause, found in CLAUSES.items()}
+STATEMENTS = {_words(name): found for found, names in NAMES.items() for name in names}
+SENTENCES = {_words(clause): found for clause, found in CLAUSES.items()}
+
+
+def _any_of(sentences: dict[str, str]) -> str:
+    """A pattern for the sentences, the longest first."""
+    return "|".join(sorted(sentences, key=len, reverse=True))
+
+
+# Line breaks may stand between any words.
+STATEMENT = rf"{OPENING}(?:{_any_of(STATEMENTS)}){POINTER}"
+KNOWN = rf"(?m)^(?:{STATEMENT})$|\b(?:{_any_of(SENTENCES)})\b".replace(" ", r"[ \n]")
 
 
-def _any_of(sentences: list[str]) -> str:
-    """A pattern for the sentences, the longest first, with line breaks between any words."""
-    return "|".join(sorted(sentences, key=len, reverse=True)).replace(" ", r"[ \n]")
+def _lookup(known: dict[str, str], key: Column) -> Column:
+    return F.element_at(F.create_map(*[F.lit(x) for pair in known.items() for x in pair]), key)
 
 
-KNOWN = rf"(?m)^(?:{_any_of(list(STATEMENTS))})$|\b(?:{_any_of([_words(clause) for clause in CLAUSES])})\b"
+def tag_ids(text: Column) -> Column:
+    """Identifiers of the licences that the licence tags of a text name."""
+    named = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(TAG), F.lit(1)), lambda tag: F.split(tag, r"[() \t]+")))
+    return F.array_compact(F.transform(named, lambda name: _lookup(TAGS, F.regexp_replace(name, TAG_VARIANT, ""))))
 
 
 def sentence_ids(text: Column) -> Column:
-    """Identifiers of the known sentences of a text, in text order."""
-    known = F.create_map(*[F.lit(x) for pair in SENTENCES.items() for x in pair])
+    """Identifiers of the known sentences of a text, in text order, then those of its licence tags."""
     # One line for each line or sentence, with single spaces between its words.
     lines = F.regexp_replace(F.regexp_replace(F.lower(text), SENTENCE_END, "\n"), NOT_IN_WORDS, " ")
     lines = F.trim(F.regexp_replace(lines, r" ?\n[ \n]*", "\n"))
-    found = F.transform(F.regexp_extract_all(lines, F.lit(KNOWN), F.lit(0)), lambda s: F.element_at(known, F.translate(s, "\n", " ")))
-    return F.when(text.rlike(CUE), found).otherwise(F.array().cast("array<string>"))
+    name = lambda s: F.regexp_extract(s, rf"^{OPENING}({_any_of(STATEMENTS)}){POINTER}$", 1)
+    known = lambda s: F.coalesce(_lookup(SENTENCES, s), _lookup(STATEMENTS, name(s)))
+    found = F.transform(F.regexp_extract_all(lines, F.lit(KNOWN), F.lit(0)), lambda s: known(F.translate(s, "\n", " ")))
+    return F.when(text.rlike(CUE), F.concat(found, tag_ids(text))).otherwise(F.array().cast("array<string>"))
 
 
 def matched_licences(ids: Column) -> Column:
