@@ -23,6 +23,9 @@ ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 MIN_ASSIGNED = 12
 
+SPANS = "array<struct<start:int,end:int,match:string>>"
+GROUP = 128
+
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
 # Tokens without digits are tested if capitals follow small letters, or if they are long: short words of one case look too
 # much like random letters.
@@ -51,7 +54,6 @@ def match_spans(text: Column, pattern: str, kind: str) -> Column:
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.arrays_zip(found.alias("m"), F.split(text, pattern, -1).alias("gap"))
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,match:string>>").alias("out"))
 
     def add(acc: Column, x: Column) -> Column:
         start = acc["at"] + F.length(x["gap"])
@@ -59,7 +61,16 @@ def match_spans(text: Column, pattern: str, kind: str) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), x["m"].alias("match"))
         return F.struct(end.alias("at"), F.when(x["m"].isNull(), acc["out"]).otherwise(F.array_append(acc["out"], span)).alias("out"))
 
-    spans = F.aggregate(pairs, begin, add, lambda acc: acc["out"])
+    # Appending copies an array, so spans are gathered in short groups first.
+    def add_group(acc: Column, group: Column) -> Column:
+        begin = F.struct(acc["at"].alias("at"), F.array().cast(SPANS).alias("out"))
+        done = F.aggregate(group, begin, add)
+        return bound(done, lambda d: F.struct(d["at"].alias("at"), F.array_append(acc["out"], d["out"]).alias("out")))
+
+    last = lambda all_: F.floor(F.size(all_) / GROUP).cast("int")
+    groups = bound(pairs, lambda all_: F.transform(F.sequence(F.lit(0), last(all_)), lambda i: F.slice(all_, i * GROUP + 1, GROUP)))
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("out"))
+    spans = F.aggregate(groups, begin, add_group, lambda acc: F.flatten(acc["out"]))
     named = F.transform(spans, lambda s: F.struct(s["start"], s["end"], F.lit(kind).alias("kind"), s["match"]))
     empty = F.array().cast("array<struct<start:int,end:int,kind:string,match:string>>")
     return F.when(text.rlike(pattern), named).otherwise(empty)
@@ -123,7 +134,7 @@ def random_spans(text: Column) -> Column:
         m = F.size(all_)
         ranked = F.transform(F.array_sort(F.transform(all_, lambda s: s["p"])), lambda p, i: F.when(p <= (i + 1) * FALSE_DISCOVERY_RATE / m, p))
         limit = F.coalesce(F.array_max(ranked), F.lit(-1.0))
-        return F.transform(F.filter(F.transform(all_, lambda s: F.struct((s["p"] <= limit).alias("ok"), s.alias("s"))), lambda x: x["ok"]), lambda x: x["s"])
+        return bound(limit, lambda most: F.filter(all_, lambda s: s["p"] <= most))
 
     # Names without digits are common, so they are a family of their own: they must not raise the bar for other tokens.
     families = lambda all_: F.concat(
