@@ -35,11 +35,15 @@ FALSE_DISCOVERY_RATE = 0.05
 # A token must not fail the runs or the serial-correlation test at this level.
 ORDER_TEST_LEVEL = 0.001
 
+# Ordinary names keep their digits together: a digit stands next to a letter once in so many characters.
+CHARACTERS_PER_CHANGE = 12
+CHANGE = "(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])"
+
 # Alphabets by inferred encoding, with how far an ordinary string of that alphabet exceeds the
 # chi-squared value of a random one, per character (size * sum of squared frequencies - 1).
 ENCODINGS = (
     ("hex", r"^(?:[0-9a-f]+|[0-9A-F]+)$", "0123456789abcdef", 1.0),
-    ("base32", r"^[A-Z2-7]+=*$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 1.0),
+    ("base32", r"^[A-Z2-7]+=*$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 1.3),
     ("base36", r"^(?:[0-9a-z]+|[0-9A-Z]+)$", "0123456789abcdefghijklmnopqrstuvwxyz", 1.2),
     ("base64", r"^.*$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 2.0),
 )
@@ -86,6 +90,8 @@ def ordinary_probability(token: Column, alphabet: str, excess: float) -> Column:
 
     - Chi-squared: squared character counts against a uniform alphabet, compared
       with what an ordinary string of the same length would reach.
+    - Changes between digits and letters, compared in the same way, if the token
+      has digits. Both comparisons count equally (Stouffer's method).
     - Runs: changes between the lower and the upper half of the alphabet.
     - Serial correlation: each character's place in the alphabet against the next one's.
     """
@@ -102,7 +108,10 @@ def ordinary_probability(token: Column, alphabet: str, excess: float) -> Column:
         squares = total(F.transform(F.array_distinct(v), lambda x: F.pow(F.size(F.filter(v, lambda y: y == x)).cast("double"), F.lit(2.0))))
         chi = squares * size / n - n
         df = size - 1
-        low = _upper_tail((df + n * excess - chi) / F.sqrt((df + n * excess * 2) * 2))
+        evenness = (df + n * excess - chi) / F.sqrt((df + n * excess * 2) * 2)
+        usual = n / CHARACTERS_PER_CHANGE
+        mixture = (F.regexp_count(token, F.lit(CHANGE)) - usual) / F.sqrt(usual)
+        low = _upper_tail(F.when(token.rlike("[0-9]"), (evenness + mixture) / 2**0.5).otherwise(evenness))
         bits = F.transform(v, lambda x: F.when(x >= half, 1.0).otherwise(0.0))
         ones = total(bits)
         expected = ones * (n - ones) * 2 / n
