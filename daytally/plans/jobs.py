@@ -8,15 +8,17 @@ be recomputed by overwriting just its folder.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.functions.dates import as_date, in_days
-from daytally.operators.events import CANCELLED, EVENT_COLUMNS, REGISTERED
+from daytally.operators.events import EVENT_COLUMNS
 from daytally.plans import channels, revenue, rollups, service_revenue, subscribers
 from daytally.sources.sinks import replace_partitions, write_report
 from daytally.sources.tables import read_table
@@ -30,14 +32,8 @@ EVENT_ROLLUPS: dict[str, tuple[Callable, tuple[str, ...]]] = {
     "service_revenue": (rollups.service_revenue, ("service_name", "created_at", "revenue")),
 }
 
-# Conditions that keep other events out before the dedupe; None where only the first arrival can tell.
-ROLLUP_EVENTS = {
-    "new_register": REGISTERED,
-    "cancel": CANCELLED,
-    "channel": REGISTERED,
-    "revenue": None,
-    "service_revenue": None,
-}
+# What the event rollups read of an event.
+ROLLUP_INPUT = ("day", "act", "service_name", "channel", "subscriber_id", "amount", "ingested_at")
 
 
 def by_day_files(df: DataFrame) -> DataFrame:
@@ -89,6 +85,19 @@ def write_clean_events(spark: SparkSession, raw: DataFrame, clean_path: str, qua
     return spark.read.parquet(clean_path).select(*EVENT_COLUMNS)
 
 
+@contextmanager
+def events_read_once(raw: DataFrame, first: dt.date, last: dt.date) -> Iterator[DataFrame]:
+    """Distinct events of the days ``first`` to ``last``, held on the executors while several rollups read them.
+
+    What a lost executor held is worked out again from the log.
+    """
+    events = rollups.events_for(raw, first, last).select(*ROLLUP_INPUT).persist(StorageLevel.DISK_ONLY)
+    try:
+        yield events
+    finally:
+        events.unpersist()
+
+
 def refresh_day(spark: SparkSession, raw: DataFrame, store_root: str, day: dt.date | str) -> DataFrame:
     """Recompute one day of each event rollup and replace only that day's folder.
 
@@ -98,13 +107,9 @@ def refresh_day(spark: SparkSession, raw: DataFrame, store_root: str, day: dt.da
     quantity, revenue``.
     """
     day = as_date(day)
-    # All rollups read the day's distinct events, so those are found once.
-    events = rollups.events_for(raw, day, day).persist()
-    try:
+    with events_read_once(raw, day, day) as events:
         for name, (fn, cols) in EVENT_ROLLUPS.items():
             fn(events, day, day).select(*cols).write.mode("overwrite").parquet(f"{store_root}/{name}/day={day.isoformat()}")
-    finally:
-        events.unpersist()
     return day_rows(spark, store_root, day)
 
 
@@ -115,14 +120,16 @@ def _side_by_side(job: Callable[[str], None]) -> None:
 
 
 def backfill(spark: SparkSession, raw: DataFrame, store_root: str, first: dt.date, last: dt.date) -> None:
-    """Store every event rollup anew for the days ``first`` to ``last``."""
+    """Store every event rollup anew for the days ``first`` to ``last``, from one read of the log."""
+    with events_read_once(raw, first, last) as events:
+        # Fills the held table, which jobs that start together would each begin to work out.
+        events.count()
 
-    def store(name: str) -> None:
-        fn, cols = EVENT_ROLLUPS[name]
-        events = rollups.events_for(raw, first, last, ROLLUP_EVENTS[name])
-        store_by_day(fn(events, first, last).select(*cols), f"{store_root}/{name}")
+        def store(name: str) -> None:
+            fn, cols = EVENT_ROLLUPS[name]
+            store_by_day(fn(events, first, last).select(*cols), f"{store_root}/{name}")
 
-    _side_by_side(store)
+        _side_by_side(store)
 
 
 def catch_up(
@@ -145,30 +152,29 @@ def catch_up(
     touched = raw.where(arrived & in_days("ts", first, last)).select(F.to_date("ts").alias("day")).distinct()
     days = sorted(row.day for row in touched.collect())
     span = (days[0], days[-1]) if days else (first, first)
-    events = rollups.events_for(raw.where(F.to_date("ts").isin(days)), *span)
     is_action = lambda act: F.count_if(F.col("act") == act)
     amount = F.coalesce(F.col("amount"), F.lit(0))
-    counted = events.groupBy("day").agg(
-        F.count_if(arrived).alias("new_events"),
-        is_action("register").alias("registrations"),
-        is_action("cancel").alias("cancellations"),
-        F.sum(amount).cast(rollups.REVENUE).alias("revenue"),
-        F.count_distinct(F.when(F.col("amount").isNotNull(), F.col("subscriber_id"))).alias("abonnement"),
-        F.sum(F.when(arrived, F.lit(0)).otherwise(amount)).cast(rollups.REVENUE).alias("revenue_before"),
-    ).where("new_events > 0")
     path = f"{store_root}/caught_up"
-    counted.write.mode("overwrite").parquet(path)
-    summary = spark.read.parquet(path)
-    gained = [row.day for row in summary.select("day").collect()]
-    if gained:
+    with events_read_once(raw.where(F.to_date("ts").isin(days)), *span) as events:
+        counted = events.groupBy("day").agg(
+            F.count_if(arrived).alias("new_events"),
+            is_action("register").alias("registrations"),
+            is_action("cancel").alias("cancellations"),
+            F.sum(amount).cast(rollups.REVENUE).alias("revenue"),
+            F.count_distinct(F.when(F.col("amount").isNotNull(), F.col("subscriber_id"))).alias("abonnement"),
+            F.sum(F.when(arrived, F.lit(0)).otherwise(amount)).cast(rollups.REVENUE).alias("revenue_before"),
+        ).where("new_events > 0")
+        counted.write.mode("overwrite").parquet(path)
+        summary = spark.read.parquet(path)
+        gained = [row.day for row in summary.select("day").collect()]
 
         def refresh(name: str) -> None:
             fn, cols = EVENT_ROLLUPS[name]
-            fresh = rollups.events_for(raw.where(F.to_date("ts").isin(gained)), *span, ROLLUP_EVENTS[name])
-            rows = fn(fresh, *span).select(*cols).withColumn("day", F.to_date("created_at"))
+            rows = fn(events.where(F.col("day").isin(gained)), *span).select(*cols).withColumn("day", F.to_date("created_at"))
             replace_partitions(rollup_by_day_files(rows), f"{store_root}/{name}", ["day"])
 
-        _side_by_side(refresh)
+        if gained:
+            _side_by_side(refresh)
     return summary
 
 
