@@ -87,6 +87,38 @@ def test_event_batch_replay_counts_once(spark, scratch):
     assert sorted(got.collect()) == sorted(batch_rollups(spark)["new_register"].collect())
 
 
+def test_stream_stores_only_events_that_its_rollups_count(spark, scratch):
+    stored = {}
+    for outputs in (["new_register"], ["cancel"], ["channel"], ["subscriber_base"], ["cancel", "revenue"]):
+        sink = event_stream.EventRollupSink(f"{scratch}/{'-'.join(outputs)}", outputs, dt.date(2024, 3, 1), dt.date(2024, 3, 10))
+        sink.prepare(spark)
+        sink(spark.createDataFrame(EVENTS, schemas.SUBSCRIPTION_EVENTS), 0)
+        stored[outputs[-1]] = sorted(r.event_id for r in spark.read.parquet(sink.events_path).select("event_id").collect())
+    registered, cancelled = [1, 2, 5, 7, 9], [3, 8]
+    assert stored["new_register"] == stored["channel"] == registered
+    assert stored["cancel"] == cancelled
+    assert stored["subscriber_base"] == sorted(registered + cancelled)
+    assert stored["revenue"] == [1, 2, 3, 4, 5, 7, 8, 9]
+
+
+def test_base_change_reads_the_states_once(spark, scratch):
+    # Subscriber 1 was on from day 0 and off on day 4; the second batch adds a cancel on day 2 and a register on day 3.
+    schema = "service_name string, subscriber_id bigint, day date, ts timestamp_ntz, event_id bigint, act string, epoch int"
+    day = lambda i: t(i).date()
+    rows = [
+        ("GAME", 1, day(0), t(0), 1, "register", 0),
+        ("GAME", 1, day(4), t(4), 2, "cancel", 0),
+        ("GAME", 2, day(0), t(0), 3, "register", 0),
+        ("GAME", 1, day(2), t(2), 4, "cancel", 1),
+        ("GAME", 1, day(3), t(3), 5, "register", 1),
+    ]
+    spark.createDataFrame(rows, schema).write.partitionBy("epoch").parquet(f"{scratch}/states")
+    change = event_stream.base_change(spark.read.parquet(f"{scratch}/states"), 1, day(9))
+    assert {r.day: r.delta for r in change.collect()} == {day(0): 0, day(2): -1, day(3): 1, day(4): 0}
+    # One scan finds the touched pairs and one reads their states.
+    assert change._jdf.queryExecution().sparkPlan().toString().count("FileScan parquet") == 2
+
+
 # (id, status, display_name, segment, created_at, note); made up for the test.
 CUSTOMERS = [
     (1, "0", "An", "prepaid", t(0), None),
